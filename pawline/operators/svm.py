@@ -154,11 +154,60 @@ def _gradient_pass(spark, blocks: PersistedBlocks, w_active, dense, gmap, width)
     return flat.reshape(n_active, width + 1)
 
 
+def _save_state(spark, path, t, w, stop, snapshots, width):
+    """Write the training state after step ``t`` as a table, then point the
+    state marker at it; a stop between the two leaves the old state valid."""
+    import json
+    import pandas as pd
+    from pawline.session import write_text_file
+    kinds = [("w", w)] + [(f"snap{ni}", m) for ni, m in sorted(snapshots.items())]
+    frames = []
+    for kind, mat in kinds:
+        frames.append(pd.DataFrame({"kind": kind, "run": np.arange(mat.shape[0], dtype=np.int32),
+                                    "stop": stop.astype(np.int64), "weights": list(mat)}))
+    pdf = pd.concat(frames, ignore_index=True)
+    target = f"{path}/state-{t}"
+    with scoped_conf(spark, **{"spark.sql.execution.arrow.pyspark.enabled": "true"}):
+        df = spark.createDataFrame(pdf, "kind string, run int, stop long, weights array<double>")
+    df.write.mode("overwrite").parquet(target)
+    write_text_file(spark, f"{path}/state.json", json.dumps({"t": t, "table": target}))
+
+
+def _load_state(spark, path, n, width):
+    import json
+    from pawline.session import path_exists
+    marker = f"{path}/state.json"
+    if not path_exists(spark, marker):
+        return None
+    info = json.loads(spark.read.text(marker, wholetext=True).collect()[0][0])
+    tab = spark.read.parquet(info["table"]).toArrow()
+    kinds = tab.column("kind").to_pylist()
+    runs = tab.column("run").to_numpy()
+    stops = tab.column("stop").to_numpy()
+    flat = tab.column("weights").combine_chunks().flatten().to_numpy().reshape(-1, width)
+    w = np.zeros((n, width))
+    stop = np.zeros(n, dtype=np.int64)
+    snaps: dict[int, np.ndarray] = {}
+    for i, kind in enumerate(kinds):
+        if kind == "w":
+            w[runs[i]] = flat[i]
+            stop[runs[i]] = stops[i]
+        else:
+            snaps.setdefault(int(kind[4:]), np.zeros((n, width)))[runs[i]] = flat[i]
+    return int(info["t"]), w, stop, snaps
+
+
 def train(spark: SparkSession, blocks: PersistedBlocks, plan: RunPlan,
           num_iters=config.NUM_ITERS, width: int = config.WIDTH,
-          tol: float = config.CONVERGENCE_TOL) -> TrainResult:
+          tol: float = config.CONVERGENCE_TOL, state_dir: str | None = None,
+          state_every: int = 25) -> TrainResult:
     """Train every run of ``plan`` on ``blocks``; weights for each count in
-    ``num_iters`` (a run that stopped earlier keeps its final weights)."""
+    ``num_iters`` (a run that stopped earlier keeps its final weights).
+
+    With ``state_dir`` the state is saved every ``state_every`` steps and a
+    restarted call continues from the last saved step: converged runs are
+    not trained again and the others resume where they were.
+    """
     n = plan.n_runs
     w = np.zeros((n, width))
     active = np.ones(n, dtype=bool)
@@ -166,7 +215,14 @@ def train(spark: SparkSession, blocks: PersistedBlocks, plan: RunPlan,
     wanted = sorted(set(int(x) for x in num_iters))
     snapshots: dict[int, np.ndarray] = {}
     passes = 0
-    for t in range(1, wanted[-1] + 1):
+    start = 1
+    if state_dir is not None:
+        loaded = _load_state(spark, state_dir, n, width)
+        if loaded is not None:
+            t0, w, stop, snapshots = loaded
+            active = stop == 0
+            start = t0 + 1
+    for t in range(start, wanted[-1] + 1):
         act = np.flatnonzero(active)
         if act.size == 0:
             break
@@ -192,6 +248,8 @@ def train(spark: SparkSession, blocks: PersistedBlocks, plan: RunPlan,
             active[act[conv]] = False
         if t in wanted:
             snapshots[t] = w.copy()
+        if state_dir is not None and t % state_every == 0:
+            _save_state(spark, state_dir, t, w, stop, snapshots, width)
     for ni in wanted:
         if ni not in snapshots:
             snapshots[ni] = w.copy()

@@ -68,10 +68,11 @@ class ClassifierSuite:
 
     def __init__(self, spark: SparkSession, examples: DataFrame, grid: Grid = Grid(),
                  width: int = config.WIDTH, kinds=("ovo", "ova"), fit_split: str = "train",
-                 run_dir: str | None = None):
+                 run_dir: str | None = None, resumable: bool = False):
         self.spark, self.examples, self.grid, self.width = spark, examples, grid, width
         self.kinds, self.fit_split = tuple(kinds), fit_split
         self.run_dir = run_dir or new_run_dir(spark, "suite")
+        self.resumable = resumable
         self.key = uuid.uuid4().hex
         self._models_path = None
         self.result = None
@@ -162,7 +163,9 @@ class ClassifierSuite:
             blocks = svm.PersistedBlocks(self.spark, self.rows(self.fit_split), self.width,
                                          f"{self.run_dir}/train_blocks")
             try:
-                self.result = svm.train(self.spark, blocks, self.plan, self.iter_list, self.width)
+                state = f"{self.run_dir}/train_state" if self.resumable else None
+                self.result = svm.train(self.spark, blocks, self.plan, self.iter_list, self.width,
+                                        state_dir=state)
             finally:
                 blocks.release()
         else:
