@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pawline import config
 from pawline.functions.names import label_from_path
@@ -49,7 +50,7 @@ def approx_distinct_photos(store: DataFrame, rsd: float = 0.01,
             .agg(F.approx_count_distinct("image_path", rsd).cast("double").alias("approx_photos")))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _canonical(labels: pd.Series) -> pd.Series:
     return labels.map(lambda s: unicodedata.normalize("NFC", s).lower())
 
