@@ -21,6 +21,7 @@ Smaller iteration counts of the grid are snapshots of the longest run.
 from __future__ import annotations
 
 import math
+import time
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -215,6 +216,7 @@ def train(spark: SparkSession, blocks: PersistedBlocks, plan: RunPlan,
     wanted = sorted(set(int(x) for x in num_iters))
     snapshots: dict[int, np.ndarray] = {}
     passes = 0
+    timings: list = []
     start = 1
     if state_dir is not None:
         loaded = _load_state(spark, state_dir, n, width)
@@ -234,7 +236,9 @@ def train(spark: SparkSession, blocks: PersistedBlocks, plan: RunPlan,
             d_act = act[act < plan.n_dense]
             dense = (int(d_act.size), np.ascontiguousarray(plan.dense_signs[:, d_act]))
         wa = w[act]
+        t_start = time.time()
         grad = _gradient_pass(spark, blocks, wa, dense, gmap, width)
+        timings.append((t, int(act.size), round(time.time() - t_start, 4)))
         passes += 1
         g = -(grad[:, :width] / plan.n_train[act][:, None])
         eta = plan.step[act] / math.sqrt(t)
@@ -254,7 +258,7 @@ def train(spark: SparkSession, blocks: PersistedBlocks, plan: RunPlan,
         if ni not in snapshots:
             snapshots[ni] = w.copy()
     iters = {ni: np.where(stop > 0, np.minimum(stop, ni), ni).astype(np.int64) for ni in wanted}
-    return TrainResult(snapshots, iters, stop, passes)
+    return TrainResult(snapshots, iters, stop, passes, timings)
 
 
 def count_pass(spark: SparkSession, rows_or_blocks: DataFrame, weights: np.ndarray,

@@ -403,3 +403,35 @@ def merge_files_into_store(spark, folder):
 
 def report_dict(df: DataFrame) -> dict:
     return json.loads(df.collect()[0]["report"])
+
+
+# --------------------------------------------------------------- streaming
+def _stream_out(spark, name):
+    from pawline.session import new_run_dir
+    return new_run_dir(spark, name)
+
+
+def stream_ingest_vectors(spark, folder):
+    from pawline.streaming import ingest
+    return ingest.ingest_vectors(spark, folder, _stream_out(spark, "stream-vectors"))
+
+
+def stream_ingest_feature_files(spark, folder):
+    from pawline.streaming import ingest
+    return ingest.ingest_feature_files(spark, folder, _stream_out(spark, "stream-files"))
+
+
+def stream_class_counts(spark, folder):
+    from pawline.streaming import ingest
+    return ingest.class_counts(spark, folder, _stream_out(spark, "stream-counts"))
+
+
+def stream_daily_extractions(spark, folder):
+    from pawline.streaming import ingest
+    return ingest.daily_extractions(spark, folder, _stream_out(spark, "stream-daily"))
+
+
+def stream_classify_vectors(spark, folder):
+    from pawline.streaming import ingest
+    return ingest.classify_vectors(spark, folder, _stream_out(spark, "stream-classify"),
+                                   standard_suite(spark, folder))
