@@ -435,3 +435,24 @@ def stream_classify_vectors(spark, folder):
     from pawline.streaming import ingest
     return ingest.classify_vectors(spark, folder, _stream_out(spark, "stream-classify"),
                                    standard_suite(spark, folder))
+
+
+# ------------------------------------------------------------------ photos
+def scan_images(spark, folder):
+    from pawline.sources import photos
+    return photos.scan_images(table(spark, folder, "photo_files"))
+
+
+def validate_images(spark, folder):
+    from pawline.sources import photos
+    return photos.validate_images(table(spark, folder, "photo_files"))
+
+
+def resize_images(spark, folder):
+    from pawline.sources import photos
+    return photos.resize_images(scan_images(spark, folder))
+
+
+def normalize_images(spark, folder):
+    from pawline.sources import photos
+    return photos.normalize_images(resize_images(spark, folder))
