@@ -12,7 +12,14 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-BLOCK_SCHEMA = "n int, ids array<string>, codes binary, x binary"
+BLOCK_SCHEMA = ("n int, grps array<int>, ids array<string>, codes binary, fmt int, "
+                "indptr binary, indices binary, x binary")
+
+# Block formats: dense float64 rows, or compressed rows (column indexes and
+# values) with float32 values when every value is exactly a float32, else
+# float64.  Feature vectors are mostly zeros, so compressed blocks are a
+# fraction of the dense size.
+DENSE, SPARSE32, SPARSE64 = 0, 1, 2
 
 
 def pack_blocks(width: int, rows_per_block: int):
@@ -27,11 +34,27 @@ def pack_blocks(width: int, rows_per_block: int):
         def flush():
             x = np.concatenate(mats) if len(mats) > 1 else mats[0]
             c = np.concatenate(codes) if len(codes) > 1 else codes[0]
+            x = np.ascontiguousarray(x, dtype=np.float64)
+            rows, cols = np.nonzero(x)
+            fmt, indptr, indices, values = DENSE, b"", b"", x.tobytes()
+            if rows.size * 1.5 < x.size:
+                vals = x[rows, cols]
+                v32 = vals.astype(np.float32)
+                exact = np.array_equal(v32.astype(np.float64), vals)
+                fmt = SPARSE32 if exact else SPARSE64
+                counts = np.bincount(rows, minlength=x.shape[0])
+                indptr = np.concatenate(([0], np.cumsum(counts))).astype(np.int32).tobytes()
+                indices = cols.astype(np.int32).tobytes()
+                values = (v32 if exact else vals).tobytes()
             return pa.RecordBatch.from_pydict({
                 "n": pa.array([len(c)], pa.int32()),
+                "grps": pa.array([sorted(set(int(v) for v in c))], pa.list_(pa.int32())),
                 "ids": pa.array([sum(ids, [])], pa.list_(pa.string())),
                 "codes": pa.array([c.astype(np.int32).tobytes()], pa.binary()),
-                "x": pa.array([np.ascontiguousarray(x, dtype=np.float64).tobytes()], pa.binary()),
+                "fmt": pa.array([fmt], pa.int32()),
+                "indptr": pa.array([indptr], pa.binary()),
+                "indices": pa.array([indices], pa.binary()),
+                "x": pa.array([values], pa.binary()),
             })
 
         for rb in batches:
@@ -78,11 +101,22 @@ def _blocks(batches, width):
         ns = rb.column("n").to_numpy(zero_copy_only=False)
         cs = rb.column("codes")
         xs = rb.column("x")
+        fmts = rb.column("fmt").to_numpy(zero_copy_only=False)
+        ptrs, inds = rb.column("indptr"), rb.column("indices")
         idc = rb.column("ids") if "ids" in rb.schema.names else None
         for i in range(rb.num_rows):
             n = int(ns[i])
             codes = np.frombuffer(cs[i].as_buffer(), dtype=np.int32, count=n)
-            x = np.frombuffer(xs[i].as_buffer(), dtype=np.float64, count=n * width).reshape(n, width)
+            if fmts[i] == DENSE:
+                x = np.frombuffer(xs[i].as_buffer(), dtype=np.float64,
+                                  count=n * width).reshape(n, width)
+            else:
+                indptr = np.frombuffer(ptrs[i].as_buffer(), dtype=np.int32)
+                cols = np.frombuffer(inds[i].as_buffer(), dtype=np.int32)
+                vals = np.frombuffer(xs[i].as_buffer(),
+                                     dtype=np.float32 if fmts[i] == SPARSE32 else np.float64)
+                x = np.zeros((n, width))
+                x[np.repeat(np.arange(n), np.diff(indptr)), cols] = vals
             ids = idc[i].values if idc is not None else None
             yield codes, x, ids
 

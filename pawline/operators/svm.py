@@ -134,7 +134,12 @@ def _gradient_pass(spark, blocks: PersistedBlocks, w_active, dense, gmap, width)
     n_chunks = 1 if k == 1 else max(1, math.ceil(total_bytes / CHUNK_BYTES))
     bc = sc.broadcast((w_active, dense, gmap))
     try:
-        src = blocks.df.select("n", "codes", "x")
+        src = blocks.df
+        if dense is None or dense[0] == 0:
+            # Only the groups of the active per-group runs are read.
+            needed = sorted(int(g) for g in gmap)
+            src = src.where(F.arrays_overlap("grps", F.array(*[F.lit(g) for g in needed])))
+        src = src.select("n", "codes", "fmt", "indptr", "indices", "x")
         partials = src.coalesce(k).mapInArrow(K.gradient_kernel(bc, width, n_chunks),
                                               "chunk int, data binary")
         if k > 1:
