@@ -20,8 +20,8 @@ from pawline.functions.hashing import split_bucket
 from pawline.operators import profile as prof
 from pawline.operators import splits as sp
 from pawline.operators import tasks as tk
-from pawline.operators.selection import Grid, param_grid as _param_grid
 from pawline.plans.suite import ClassifierSuite
+from pawline.session import ship_package
 from pawline.sources import feature_files as ff
 from pawline.sources import vector_store as vs
 
@@ -32,6 +32,7 @@ PAIR_TASK = "glen_harrier_vs._silver_terrier"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    ship_package(spark)
     if name == "image_vectors":
         return vs.read_vector_store(spark, f"{folder}/{name}.parquet")
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -211,10 +212,6 @@ def to_labeled_points(spark, folder):
             .select("id", "split", "label_index", "features"))
 
 
-def param_grid(spark, folder):
-    return _param_grid(spark, Grid())
-
-
 # ---------------------------------------------------------------- training
 def train_linear_svm(spark, folder):
     return standard_suite(spark, folder).models().select(

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import contextlib
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,9 +17,11 @@ def work_root(spark: SparkSession) -> str:
     that lineage is cut on storage every executor can reach.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        # Driver and tasks are one process here, so any folder is shared.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="pawline-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder on shared "
