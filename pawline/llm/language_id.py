@@ -14,11 +14,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pawline.llm.storage import stored
 from pawline.session import ship_package
 
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 GRAM = 4
+#: Characters whose words a worker holds at once.
+CHARS = 4_000_000
 
 
 @dataclass
@@ -41,6 +44,11 @@ class LanguageModel:
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         """`lang` and `score`, its probability if all languages are equally likely before."""
+        size = texts.str.len().fillna(0).cumsum() // CHARS
+        parts = [self._predict(part) for _, part in texts.groupby(size)]
+        return pd.DataFrame([row for part in parts for row in part], columns=["lang", "score"])
+
+    def _predict(self, texts: pd.Series) -> list[tuple[str, float]]:
         texts = [LETTERS.findall((t or "").lower()) for t in texts]
         unseen = list({w for words in texts for w in words if w not in self.words})
         index = dict(zip(unseen, range(len(self.logs), len(self.logs) + len(unseen))))
@@ -50,11 +58,10 @@ class LanguageModel:
             if not self.languages or not any(c.isalpha() for w in words for c in w):
                 out.append((UNDETERMINED, 0.0))
                 continue
-            sums = logs[[self.words.get(w) or index.get(w, 0) for w in words]].sum(axis=0)
-            chances = np.exp(sums - sums.max())
+            sums = logs[[self.words.get(w) or index[w] for w in words]].sum(axis=0)
             best = int(sums.argmax())
-            out.append((self.languages[best], float(1 / chances.sum())))
-        return pd.DataFrame(out, columns=["lang", "score"])
+            out.append((self.languages[best], float(1 / np.exp(sums - sums[best]).sum())))
+        return out
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_docs: int = 20_000,
@@ -70,8 +77,8 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sam
     rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
     words = (rows.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("key"))
              .groupBy("lang", "key").agg(F.count("*").alias("n")))
+    words = stored(words, "language-words")
     padded = F.concat(F.lit(" "), "key", F.lit(" "))
-    words = words.cache()
     grams = words.select("lang", "n", padded.alias("key")).select("lang", "n", F.explode(F.expr(
         f"""flatten(transform(sequence(1, {GRAM}),
             n -> transform(sequence(1, greatest(1, length(key) - n + 1)), i -> substring(key, i, n))))""")).alias("key"))
@@ -79,7 +86,6 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sam
     for table in (words, grams.groupBy("lang", "key").agg(F.sum("n").alias("n"))):
         counted.append(table.orderBy(F.desc("n"), "key", "lang").limit(entries).toPandas())
     totals = dict(words.groupBy("lang").agg(F.sum("n")).collect())
-    words.unpersist()
     languages = sorted(totals)
     parts, indexes, start = [np.zeros((1, len(languages)))], [], 1  # row 0 stands for no word
     for table in counted:
