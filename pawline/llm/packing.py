@@ -103,7 +103,7 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id",
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part = TaskContext.get().partitionId()
-        encoder, windows = WordTokenizer(tokenizer), Windows(length, open_windows, part << 32)
+        encoder, windows = WordTokenizer.shared(tokenizer), Windows(length, open_windows, part << 32)
         end = end_id.to_bytes(WIDTH, "little")
         for batch in batches:
             for doc, ids in zip(batch["id"], encoder.encode([t or "" for t in batch["text"]])):

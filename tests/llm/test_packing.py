@@ -16,7 +16,8 @@ SCHEMA = "doc_id long, text string, start int, part string"
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 pytestmark = pytest.mark.skipif(not os.path.isfile(PATH), reason="TOKENIZER_DIR has no vocabulary")
 ODD = ["", "  two  spaces\n\nlines ", "tab\tand no-break", "ΣΑΣ ΟΔΟΣ it's 'll", "é ́x", "日本語 texts 😀",
-       "<|endoftext|> a<|startoftext|>b", "\x1c\x00 \x1fcontrol", "ab12, 3.5%%%\r\nnext"]
+       "<|endoftext|> a<|startoftext|>b", "\x1c\x00 \x1fcontrol", "ab12, 3.5%%%\r\nnext",
+       "It's, DON'T. ÉTÉ!! x's' 'S a'... ª² THE&&& <|endoftext|>. ß,µ. --a-- _b_ J\u030c. \xa0. \x85, a\xad."]
 
 
 def _ids(text):
