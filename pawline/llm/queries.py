@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawline.llm import exact_dedup, language_id, mixing, packing, simhash
+from pawline.llm import decision_lists, exact_dedup, language_id, mixing, packing, simhash
 
 SEQUENCE = 2048
 
@@ -56,3 +56,8 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mixed(_table(spark, folder, "documents")).select(
         F.col("id").alias("doc_id"), "size", "source_size", "target",
         (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every document, and whether base rules and learned rules keep it."""
+    return decision_lists.judged(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
