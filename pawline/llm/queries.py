@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawline.llm import decision_lists, exact_dedup, language_id, mixing, packing, simhash
+from pawline.llm import decision_lists, exact_dedup, language_id, mixing, packing, simhash, wrappers
 
 SEQUENCE = 2048
 
@@ -61,3 +61,8 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of every document, and whether base rules and learned rules keep it."""
     return decision_lists.judged(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def extract_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return wrappers.main_texts(_table(spark, folder, "pages"))
