@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawline.llm import decision_lists, exact_dedup, language_id, mixing, packing, simhash, wrappers
+from pawline.llm import decision_lists, exact_dedup, language_id, matrices, mixing, packing, pseudonyms, simhash, wrappers
 
 SEQUENCE = 2048
 
@@ -66,3 +66,15 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 def extract_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return wrappers.main_texts(_table(spark, folder, "pages"))
+
+
+def pack_matrices(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as matrices of 64 x 2048 token ids."""
+    return matrices.id_matrices(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1,
+                                length=SEQUENCE)
+
+
+def replace_personal_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with pseudonyms for personal values. Set PSEUDONYM_KEY
+    to a secret: without one, anybody can work the pseudonyms out."""
+    return pseudonyms.pseudonymised(_table(spark, folder, "documents"), os.environ.get("PSEUDONYM_KEY", "not secret"))
