@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # numbers and commas with white space between them, ']', white space.  The
 # character class keeps out nesting, strings, null, NaN and Infinity; the
 # JSON parser then checks the number syntax and the commas.
-_ARRAY_TEXT = r"^[ \t\r\n]*\[[0-9eE+\-., \t\r\n]*\][ \t\r\n]*$"
+_ARRAY_TEXT = r"^[ \t\r\n]*\[[0-9eE+\-., \t\r\n]*\][ \t\r\n]*\z"
 
 
 def parse_vector_text(content: Column | str) -> Column:

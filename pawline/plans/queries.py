@@ -21,11 +21,11 @@ from pawline.operators import profile as prof
 from pawline.operators import splits as sp
 from pawline.operators import tasks as tk
 from pawline.plans.suite import ClassifierSuite
-from pawline.session import ship_package
+from pawline.session import input_version, new_run_dir, ship_package
 from pawline.sources import feature_files as ff
 from pawline.sources import vector_store as vs
 
-AS_OF = _dt.datetime(2026, 7, 1, 0, 0, 0)
+AS_OF = _dt.datetime(2026, 7, 1, tzinfo=_dt.timezone.utc)
 PAIR = ("glen_harrier", "silver_terrier")
 ONE = "silver_terrier"
 PAIR_TASK = "glen_harrier_vs._silver_terrier"
@@ -66,7 +66,8 @@ def clear_fits() -> None:
 
 
 def _fit(spark, folder, variant: str, build) -> ClassifierSuite:
-    key = (spark.sparkContext.applicationId, folder, variant)
+    key = (spark.sparkContext.applicationId, folder, variant,
+           input_version(table(spark, folder, "image_vectors")))
     if key not in _FITS:
         _FITS[key] = build().fit()
     return _FITS[key]
@@ -268,7 +269,10 @@ def report_json(rows: DataFrame) -> DataFrame:
 
 
 def write_best_report(spark, folder):
-    return report_json(best_classifiers(spark, folder))
+    from pawline.sources.writers import write_report
+    report = report_json(best_classifiers(spark, folder))
+    write_report(spark, report, f"{new_run_dir(spark, 'report')}/best_classifiers.json")
+    return report
 
 
 def best_models(spark, folder):
@@ -393,9 +397,10 @@ def write_feature_files(spark, folder):
 
 
 def merge_files_into_store(spark, folder):
-    from pawline.sources.writers import merge_candidates
-    return merge_candidates(table(spark, folder, "image_vectors"),
-                            table(spark, folder, "feature_files"))
+    from pawline.sources.writers import merge_candidates, merge_into_table
+    merged = merge_candidates(table(spark, folder, "image_vectors"),
+                              table(spark, folder, "feature_files"))
+    return merge_into_table(spark, merged, f"{new_run_dir(spark, 'merge')}/store")
 
 
 def report_dict(df: DataFrame) -> dict:
@@ -404,7 +409,6 @@ def report_dict(df: DataFrame) -> dict:
 
 # --------------------------------------------------------------- streaming
 def _stream_out(spark, name):
-    from pawline.session import new_run_dir
     return new_run_dir(spark, name)
 
 

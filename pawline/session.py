@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import hashlib
 import re
 import tempfile
 import uuid
@@ -46,6 +47,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def input_version(df) -> str:
+    """A digest of the files that a DataFrame reads: names, sizes and times."""
+    found = hashlib.sha256()
+    for path in sorted(df.inputFiles()):
+        fs, jpath = _fs(df.sparkSession, path)
+        status = fs.getFileStatus(jpath)
+        found.update(f"{path}\0{status.getLen()}\0{status.getModificationTime()}\n".encode())
+    return found.hexdigest()[:16]
+
+
+def newest_version(spark: SparkSession, path: str) -> int | None:
+    """The number of the newest complete folder ``v<number>`` under ``path``."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    names = [s.getPath().getName() for s in fs.listStatus(jpath)]
+    done = [int(n[1:]) for n in names if re.fullmatch(r"v[0-9]+", n)
+            and path_exists(spark, f"{path}/{n}/_SUCCESS")]
+    return max(done, default=None)
+
+
 def remove_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
     fs, jpath = _fs(spark, path)

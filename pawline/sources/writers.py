@@ -93,14 +93,19 @@ def merge_into_table(spark: SparkSession, merged: DataFrame, table_path: str) ->
 
 
 def swap_in(spark: SparkSession, staging: str, target: str) -> None:
-    """Replace ``target`` by the folder ``staging`` (both made by this library)."""
+    """Replace ``target`` by the folder ``staging`` (both made by this library).
+    The old table is moved aside and deleted last, so its rows are never lost."""
     from pawline.session import _fs, remove_tree
     fs, src = _fs(spark, staging)
     _, dst = _fs(spark, target)
-    if fs.exists(dst):
-        remove_tree(spark, target)
+    before = f"{staging}.before"
+    _, old = _fs(spark, before)
+    if fs.exists(dst) and not fs.rename(dst, old):
+        raise RuntimeError(f"could not move {target} to {before}")
     if not fs.rename(src, dst):
+        fs.rename(old, dst)
         raise RuntimeError(f"could not move {staging} to {target}")
+    remove_tree(spark, before)
 
 
 def write_report(spark: SparkSession, report: DataFrame, path: str) -> str:
