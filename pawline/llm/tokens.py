@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words after which those not met since the last such point are forgotten.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 400_000
 
 
 class WordTokenizer:
