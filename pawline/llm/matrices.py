@@ -10,12 +10,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawline.llm.storage import stored_texts
+from pawline.llm.storage import TEXT_ROWS
 from pawline.llm.tokens import WordTokenizer
 from pawline.session import ship_package
 
 #: Ids that a task sorts and packs at once.
-BUFFER = 4_000_000
+BUFFER = 2_000_000
 
 
 class Rooms:
@@ -99,24 +99,22 @@ def id_matrices(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, number, pieces, held = WordTokenizer.shared(tokenizer), TaskContext.get().partitionId() << 32, [], 0
 
-        def flush() -> pd.DataFrame:
+        def flush() -> Iterator[pd.DataFrame]:
             nonlocal number
-            packed, made = best_fit_decreasing([len(p[2]) for p in pieces], length), []
+            packed = best_fit_decreasing([len(p[2]) for p in pieces], length)
             for at in range(0, len(packed), rows):
-                made.append(matrix(number, packed[at:at + rows], pieces))
+                yield pd.DataFrame([matrix(number, packed[at:at + rows], pieces)], columns=columns, dtype=object)
                 number += 1
-            return pd.DataFrame(made, columns=columns, dtype=object)
 
-        for batch in batches:
+        for batch in (b[at:at + TEXT_ROWS] for b in batches for at in range(0, len(b), TEXT_ROWS)):
             for doc, ids in zip(batch["id"], encoder.encode([t or "" for t in batch["text"]])):
                 ids = np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id))
                 pieces += [(doc, at, ids[at:at + length]) for at in range(0, len(ids), length)]
                 held += len(ids)
                 if held >= BUFFER:
-                    yield flush()
+                    yield from flush()
                     pieces, held = [], 0
         if pieces:
-            yield flush()
+            yield from flush()
 
-    return stored_texts(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(pack, schema),
-                        "id-matrices")
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(pack, schema)
