@@ -52,7 +52,8 @@ def approx_distinct_photos(store: DataFrame, rsd: float = 0.01,
 
 @F.pandas_udf(T.StringType())
 def _canonical(labels: pd.Series) -> pd.Series:
-    return labels.map(lambda s: unicodedata.normalize("NFC", s).lower())
+    # Letter by letter, a letter becomes one letter, wherever in the word it stands.
+    return labels.map(lambda s: "".join(c.lower()[0] for c in unicodedata.normalize("NFC", s)))
 
 
 def label_variants(examples: DataFrame) -> DataFrame:
