@@ -9,6 +9,8 @@ matrix product per group and batch instead of per row and task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -131,7 +133,7 @@ def _groups(codes):
         yield int(sc[s]), order[s:e]
 
 
-def gradient_kernel(bc, width: int, n_chunks: int):
+def gradient_kernel(bc, width: int, runs_per_part: int):
     """Partial hinge-loss gradients of the active runs.
 
     Broadcast value: (W, dense, group_map).  W has one row per active run.
@@ -139,9 +141,9 @@ def gradient_kernel(bc, width: int, n_chunks: int):
     (one-against-all runs), with ``sign_table[code]`` the signs of a group
     there (0 for no part), so they cost one matrix product per block and
     no gathering.  ``group_map`` {group: (slot array, sign array)} lists
-    the other runs of each group.  Emits the partial sum of s·x over margin
-    violators (s·w·x < 1) per run, and the violator counts, as
-    ``n_chunks`` binary chunks of one flat float64 vector.
+    the other runs of each group.  Emits, for each part of ``runs_per_part``
+    runs, the runs that the task's rows take part in and their partial sums
+    of s·x over margin violators (s·w·x < 1), as flat float64 vectors.
 
     Blocks arrive sorted by group, so a group's weights are gathered once
     and its gradient is accumulated contiguously, then added to the run
@@ -149,24 +151,24 @@ def gradient_kernel(bc, width: int, n_chunks: int):
     """
     def fn(batches):
         w, dense, gmap = bc.value
-        grad = np.zeros((w.shape[0], width + 1))
+        grad = np.zeros((w.shape[0], width))
+        touched = np.zeros(w.shape[0], dtype=bool)
         cur = {"g": None, "wg": None, "acc": None, "slots": None, "signs": None}
-        seen = False
 
         def flush():
             if cur["acc"] is not None:
                 grad[cur["slots"]] += cur["acc"]
+                touched[cur["slots"]] = True
             cur.update(g=None, wg=None, acc=None, slots=None, signs=None)
 
         for codes, x, _ in _blocks(batches, width):
-            seen = True
             if dense is not None and dense[0] > 0:
                 nd, table = dense
                 s = table[codes]
                 m = x @ w[:nd].T
                 viol = ((m * s) < 1.0) & (s != 0)
-                grad[:nd, :width] += (viol * s).T @ x
-                grad[:nd, width] += viol.sum(axis=0)
+                grad[:nd] += (viol * s).T @ x
+                touched[:nd] = True
             for g, idx in _groups(codes):
                 if g != cur["g"]:
                     flush()
@@ -176,22 +178,20 @@ def gradient_kernel(bc, width: int, n_chunks: int):
                         continue
                     cur["slots"], cur["signs"] = entry
                     cur["wg"] = w[cur["slots"]]
-                    cur["acc"] = np.zeros((len(cur["slots"]), width + 1))
+                    cur["acc"] = np.zeros((len(cur["slots"]), width))
                 if cur["acc"] is None:
                     continue
                 xg = x[idx] if len(idx) != x.shape[0] else x
                 signs = cur["signs"]
-                m = xg @ cur["wg"].T
-                viol = (m * signs) < 1.0
-                cur["acc"][:, :width] += (viol * signs).T @ xg
-                cur["acc"][:, width] += viol.sum(axis=0)
+                viol = ((xg @ cur["wg"].T) * signs) < 1.0
+                cur["acc"] += (viol * signs).T @ xg
         flush()
-        if not seen:
-            return
-        flat = grad.ravel()
-        for c, piece in enumerate(np.array_split(flat, n_chunks)):
-            yield pa.RecordBatch.from_arrays([pa.array([c], pa.int32()), _binary_of(piece)],
-                                             names=["chunk", "data"])
+        runs = np.flatnonzero(touched)
+        for part in np.unique(runs // runs_per_part):
+            mine = runs[runs // runs_per_part == part]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part], pa.int32()), _binary_of(mine - part * runs_per_part), _binary_of(grad[mine])],
+                names=["part", "runs", "data"])
     return fn
 
 
@@ -202,26 +202,19 @@ def _binary_of(arr: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), 1, [None, offsets, buf])
 
 
-def binary_values(col) -> list[np.ndarray]:
-    """float64 views of each value of a binary column, without copying."""
-    out = []
-    for chunk in (col.chunks if hasattr(col, "chunks") else [col]):
-        _, offsets, data = chunk.buffers()
-        off = np.frombuffer(offsets, dtype=np.int32)[chunk.offset:chunk.offset + len(chunk) + 1]
-        for i in range(len(chunk)):
-            out.append(np.frombuffer(data, dtype=np.float64, count=(off[i + 1] - off[i]) // 8,
-                                     offset=int(off[i])))
-    return out
-
-
-def sum_chunks(pdf):
-    """applyInPandas function: sum the partial chunks of one chunk id."""
-    import pandas as pd
-    total = None
-    for b in pdf["data"]:
-        v = np.frombuffer(b, dtype=np.float64)
-        total = v.copy() if total is None else total + v
-    return pd.DataFrame({"chunk": [int(pdf["chunk"].iloc[0])], "data": [total.tobytes()]})
+def sum_gradients(width: int, runs_per_part: int):
+    """applyInArrow function: the sum of all tasks' gradients for one part of
+    the runs.  Rows are read one batch at a time, so memory does not grow with
+    the number of tasks."""
+    def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, part = np.zeros((runs_per_part, width)), None
+        for rb in batches:
+            for number, runs, data in zip(rb.column("part"), rb.column("runs"), rb.column("data")):
+                part = number.as_py()
+                total[np.frombuffer(runs.as_buffer(), np.int64)] += np.frombuffer(
+                    data.as_buffer(), np.float64).reshape(-1, width)
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), _binary_of(total)], names=["part", "data"])
+    return fn
 
 
 def count_kernel(bc, width: int):

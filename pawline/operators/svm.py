@@ -10,18 +10,21 @@ defaults).  For n training rows x with signs s = 2·label_index − 1:
 
 and a run stops after step t ≥ 2 once ‖Δw‖ < tol·max(‖w‖, 1).
 
-Every (task, step_size, reg_param) is one *run*.  All runs advance together:
-one Spark job per iteration scans the persisted training blocks once and
-returns one partial gradient per run from each of ``k`` coalesced tasks;
-``k`` is sized so that the partial gradients stay a small fraction of the
-bytes scanned.  Runs that converge are frozen and drop out of later passes.
-Smaller iteration counts of the grid are snapshots of the longest run.
+Every (task, step_size, reg_param) is one *run*.  Runs advance together, as
+many as fit in ``RUN_BYTES`` of weights: one Spark job per iteration scans the
+persisted training blocks once, and each task returns partial gradients of the
+runs that its rows take part in, which are then summed by run.  Blocks are
+clustered by class, so a task takes part in few of the one-against-one runs.
+Runs that converge are frozen and drop out of later passes.  Smaller iteration
+counts of the grid are snapshots of the longest run.  A few such sets of runs
+are trained at once.
 """
 
 from __future__ import annotations
 
 import math
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -35,12 +38,12 @@ from pawline.session import remove_tree, scoped_conf
 
 # A block holds about this many bytes of float64 features.
 BLOCK_BYTES = 4 << 20
-# Partial gradients may add at most this share of the bytes a pass scans.
-PARTIAL_SHARE = 0.25
-# Largest reduction chunk, in bytes.
-CHUNK_BYTES = 8 << 20
-# Most bytes of weights held on the driver per group of runs trained together.
-MAX_WEIGHT_BYTES = 512 << 20
+# Bytes of weights that are trained and broadcast together.
+RUN_BYTES = 16 << 20
+# Such sets of runs trained at once: while one sums, others use the cores.
+SETS_AT_ONCE = 4
+# Runs whose gradients one group sums.
+RUNS_PER_PART = 32
 # Arrow batches of blocks: a few blocks per batch keeps worker memory flat.
 BLOCKS_PER_BATCH = 4
 
@@ -83,10 +86,14 @@ def rows_per_block(width: int) -> int:
 def pack(rows: DataFrame, width: int) -> DataFrame:
     """(id, grp, features) rows to dense blocks, partition by partition.
 
-    Rows are sorted by group inside each partition (no shuffle) so that a
-    block mostly holds one group and kernels gather its weights once.
+    Rows are clustered by group: a block mostly holds one group, so kernels
+    gather its weights once, and a partition holds few.  Ranges are cut by a
+    hash of the id too, so a large group is spread over many partitions.
     """
-    return rows.select("id", "grp", "features").sortWithinPartitions("grp").mapInArrow(
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.xxhash64("id")
+    return rows.select("id", "grp", "features").repartitionByRange(parts, "grp", salt).sortWithinPartitions(
+        "grp").mapInArrow(
         K.pack_blocks(width, rows_per_block(width)), K.BLOCK_SCHEMA)
 
 
@@ -99,10 +106,6 @@ class PersistedBlocks:
         self.spark, self.path, self.width = spark, path, width
         pack(rows, width).write.mode("overwrite").parquet(path)
         self.df = spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
-        stats = self.df.agg(F.count(F.lit(1)).alias("blocks"),
-                            F.coalesce(F.sum("n"), F.lit(0)).alias("rows")).collect()[0]
-        self.n_blocks, self.n_rows = int(stats["blocks"]), int(stats["rows"])
-        self.n_partitions = self.df.rdd.getNumPartitions()
 
     def release(self) -> None:
         self.df.unpersist()
@@ -119,45 +122,25 @@ def _group_map(plan_runs: dict, pos_of: np.ndarray) -> dict:
     return out
 
 
-def _partials_wanted(blocks: PersistedBlocks, n_active: int, width: int, parallelism: int) -> int:
-    data_bytes = blocks.n_rows * width * 8
-    partial_bytes = max(1, n_active * (width + 1) * 8)
-    k = int(data_bytes * PARTIAL_SHARE // partial_bytes)
-    return max(1, min(k, blocks.n_partitions, parallelism))
-
-
 def _gradient_pass(spark, blocks: PersistedBlocks, w_active, dense, gmap, width) -> np.ndarray:
-    sc = spark.sparkContext
-    n_active = w_active.shape[0]
-    k = _partials_wanted(blocks, n_active, width, sc.defaultParallelism)
-    total_bytes = n_active * (width + 1) * 8
-    n_chunks = 1 if k == 1 else max(1, math.ceil(total_bytes / CHUNK_BYTES))
-    bc = sc.broadcast((w_active, dense, gmap))
+    bc = spark.sparkContext.broadcast((w_active, dense, gmap))
     try:
         src = blocks.df
         if dense is None or dense[0] == 0:
             # Only the groups of the active per-group runs are read.
             needed = sorted(int(g) for g in gmap)
             src = src.where(F.arrays_overlap("grps", F.array(*[F.lit(g) for g in needed])))
-        src = src.select("n", "codes", "fmt", "indptr", "indices", "x")
-        partials = src.coalesce(k).mapInArrow(K.gradient_kernel(bc, width, n_chunks),
-                                              "chunk int, data binary")
-        if k > 1:
-            partials = partials.groupBy("chunk").applyInPandas(K.sum_chunks,
-                                                               "chunk int, data binary")
-        with scoped_conf(spark, **{"spark.sql.execution.arrow.maxRecordsPerBatch":
-                                   BLOCKS_PER_BATCH}):
-            tab = partials.toArrow()
+        sums = (src.select("n", "codes", "fmt", "indptr", "indices", "x")
+                .mapInArrow(K.gradient_kernel(bc, width, RUNS_PER_PART), "part int, runs binary, data binary")
+                .groupBy("part").applyInArrow(K.sum_gradients(width, RUNS_PER_PART), "part int, data binary"))
+        tab = sums.toArrow()
     finally:
         bc.destroy()
-    if tab.num_rows == 0:
-        return np.zeros((n_active, width + 1))
-    order = np.argsort(tab.column("chunk").to_numpy())
-    data = K.binary_values(tab.column("data"))
-    if len(data) == 1:
-        return data[0].reshape(n_active, width + 1)
-    flat = np.concatenate([data[i] for i in order])
-    return flat.reshape(n_active, width + 1)
+    grad = np.zeros((w_active.shape[0], width))
+    for part, data in zip(tab.column("part").to_pylist(), tab.column("data")):
+        mine = grad[part * RUNS_PER_PART:(part + 1) * RUNS_PER_PART]
+        mine[:] = np.frombuffer(data.as_buffer(), np.float64).reshape(-1, width)[:len(mine)]
+    return grad
 
 
 def _save_state(spark, path, t, w, stop, snapshots, width):
@@ -173,8 +156,7 @@ def _save_state(spark, path, t, w, stop, snapshots, width):
                                     "stop": stop.astype(np.int64), "weights": list(mat)}))
     pdf = pd.concat(frames, ignore_index=True)
     target = f"{path}/state-{t}"
-    with scoped_conf(spark, **{"spark.sql.execution.arrow.pyspark.enabled": "true"}):
-        df = spark.createDataFrame(pdf, "kind string, run int, stop long, weights array<double>")
+    df = spark.createDataFrame(pdf, "kind string, run int, stop long, weights array<double>")
     df.write.mode("overwrite").parquet(target)
     write_text_file(spark, f"{path}/state.json", json.dumps({"t": t, "table": target}))
 
@@ -214,7 +196,28 @@ def train(spark: SparkSession, blocks: PersistedBlocks, plan: RunPlan,
     restarted call continues from the last saved step: converged runs are
     not trained again and the others resume where they were.
     """
-    n = plan.n_runs
+    size = max(1, RUN_BYTES // (8 * width))
+    cuts = [*range(0, plan.n_dense, size), *range(plan.n_dense, plan.n_runs, size), plan.n_runs]
+
+    def train_set(first: int, end: int) -> TrainResult:
+        return _train_runs(spark, blocks, plan, np.arange(first, end), num_iters, width, tol,
+                           state_dir and f"{state_dir}/runs-{first}", state_every)
+
+    # Every pass has the same plan, so there is nothing to adapt.
+    with scoped_conf(spark, **{"spark.sql.execution.arrow.maxRecordsPerBatch": BLOCKS_PER_BATCH,
+                               "spark.sql.execution.arrow.pyspark.enabled": "true",
+                               "spark.sql.adaptive.enabled": "false"}), ThreadPoolExecutor(SETS_AT_ONCE) as pool:
+        done = list(pool.map(train_set, cuts, cuts[1:]))
+    return TrainResult({ni: np.concatenate([d.snapshots[ni] for d in done]) for ni in done[0].snapshots},
+                       {ni: np.concatenate([d.iterations_run[ni] for d in done]) for ni in done[0].iterations_run},
+                       np.concatenate([d.stop_iteration for d in done]), sum(d.passes for d in done),
+                       [t for d in done for t in d.timings])
+
+
+def _train_runs(spark, blocks, plan: RunPlan, runs: np.ndarray, num_iters, width, tol, state_dir,
+                state_every) -> TrainResult:
+    """`train` for consecutive runs of the plan."""
+    n = len(runs)
     w = np.zeros((n, width))
     active = np.ones(n, dtype=bool)
     stop = np.zeros(n, dtype=np.int64)
@@ -233,21 +236,21 @@ def train(spark: SparkSession, blocks: PersistedBlocks, plan: RunPlan,
         act = np.flatnonzero(active)
         if act.size == 0:
             break
-        pos_of = np.full(n, -1, dtype=np.int64)
-        pos_of[act] = np.arange(act.size)
+        pos_of = np.full(plan.n_runs, -1, dtype=np.int64)
+        pos_of[runs[act]] = np.arange(act.size)
         gmap = _group_map(plan.group_runs, pos_of)
         dense = None
         if plan.n_dense:
-            d_act = act[act < plan.n_dense]
+            d_act = runs[act][runs[act] < plan.n_dense]
             dense = (int(d_act.size), np.ascontiguousarray(plan.dense_signs[:, d_act]))
         wa = w[act]
         t_start = time.time()
         grad = _gradient_pass(spark, blocks, wa, dense, gmap, width)
         timings.append((t, int(act.size), round(time.time() - t_start, 4)))
         passes += 1
-        g = -(grad[:, :width] / plan.n_train[act][:, None])
-        eta = plan.step[act] / math.sqrt(t)
-        new = (1.0 - eta * plan.reg[act])[:, None] * wa + (-eta)[:, None] * g
+        g = -(grad / plan.n_train[runs[act]][:, None])
+        eta = plan.step[runs[act]] / math.sqrt(t)
+        new = (1.0 - eta * plan.reg[runs[act]])[:, None] * wa + (-eta)[:, None] * g
         diff = np.linalg.norm(new - wa, axis=1)
         norm = np.linalg.norm(new, axis=1)
         w[act] = new

@@ -24,6 +24,7 @@ from pawline.plans.suite import ClassifierSuite
 from pawline.session import input_version, new_run_dir, ship_package
 from pawline.sources import feature_files as ff
 from pawline.sources import vector_store as vs
+from pawline.sources.writers import replace_table
 
 AS_OF = _dt.datetime(2026, 7, 1, tzinfo=_dt.timezone.utc)
 PAIR = ("glen_harrier", "silver_terrier")
@@ -56,6 +57,11 @@ def with_validation_split(ex: DataFrame, seed: int = config.SPLIT_SEED) -> DataF
                          .otherwise(F.lit("test")))
 
 
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` as the table ``name`` in a new folder under the session's work folder."""
+    return replace_table(rows, f"{new_run_dir(rows.sparkSession, name)}/{name}")
+
+
 # --------------------------------------------------------------- shared fits
 _FITS: dict = {}
 
@@ -93,7 +99,7 @@ def parse_feature_vector(spark, folder):
 
 
 def validate_feature_files(spark, folder):
-    return ff.validate_feature_files(table(spark, folder, "feature_files"))
+    return written(ff.validate_feature_files(table(spark, folder, "feature_files")), "rejected_files")
 
 
 # ------------------------------------------------------------ vector store
@@ -102,7 +108,7 @@ def build_examples(spark, folder):
 
 
 def quarantine_bad_vectors(spark, folder):
-    return vs.quarantine_bad_vectors(table(spark, folder, "image_vectors"))
+    return written(vs.quarantine_bad_vectors(table(spark, folder, "image_vectors")), "rejected_vectors")
 
 
 def vectors_as_of(spark, folder):
@@ -110,7 +116,7 @@ def vectors_as_of(spark, folder):
 
 
 def compact_vector_store(spark, folder):
-    return vs.compact_vector_store(table(spark, folder, "image_vectors"))
+    return written(vs.compact_vector_store(table(spark, folder, "image_vectors")), "image_vectors")
 
 
 def vector_profile(spark, folder):
@@ -276,7 +282,7 @@ def write_best_report(spark, folder):
 
 
 def best_models(spark, folder):
-    return standard_suite(spark, folder).best_models()
+    return written(standard_suite(spark, folder).best_models(), "best_models")
 
 
 def best_predictions(spark, folder):
@@ -446,7 +452,7 @@ def scan_images(spark, folder):
 
 def validate_images(spark, folder):
     from pawline.sources import photos
-    return photos.validate_images(table(spark, folder, "photo_files"))
+    return written(photos.validate_images(table(spark, folder, "photo_files")), "rejected_photos")
 
 
 def resize_images(spark, folder):

@@ -75,7 +75,7 @@ def merge_into_table(spark: SparkSession, merged: DataFrame, table_path: str) ->
 
     The new table is written beside the old one and then swapped in.
     """
-    from pawline.session import path_exists, remove_tree
+    from pawline.session import path_exists
     cols = ["photo_name", "source", "source_path", "time", "label", "features"]
     rows = merged.select(*cols).withColumn("rank", F.when(F.col("source") == "store", 1)
                                            .otherwise(0))
@@ -86,10 +86,17 @@ def merge_into_table(spark: SparkSession, merged: DataFrame, table_path: str) ->
     out = (rows.groupBy("photo_name")
            .agg(F.max_by(F.struct(*cols[1:]), F.struct("time", "rank", "source_path")).alias("w"))
            .select("photo_name", *[F.col(f"w.{c}").alias(c) for c in cols[1:]]))
+    return replace_table(out, table_path)
+
+
+def replace_table(rows: DataFrame, table_path: str) -> DataFrame:
+    """Write ``rows``, which may come from the table itself, as the Parquet table
+    at ``table_path`` in place of an earlier one, and read them back."""
+    spark = rows.sparkSession
     staging = f"{table_path}.staging-{uuid.uuid4().hex[:8]}"
-    out.write.mode("overwrite").parquet(staging)
+    rows.write.parquet(staging)
     swap_in(spark, staging, table_path)
-    return spark.read.parquet(table_path)
+    return spark.read.schema(rows.schema).parquet(table_path)
 
 
 def swap_in(spark: SparkSession, staging: str, target: str) -> None:

@@ -7,7 +7,7 @@ import os
 
 from pawline.functions.vectors import parse_vector_text
 from pawline.session import input_version
-from pawline.sources.writers import merge_into_table
+from pawline.sources.writers import merge_into_table, replace_table
 from pawline.streaming.ingest import VersionedTable, class_counts, daily_extractions, ingest_vectors
 
 SCHEMA = "image_path string, extracted_at timestamp, written_at timestamp, features array<float>"
@@ -61,6 +61,13 @@ def test_merging_twice_changes_nothing(spark, tmp_dir):
     assert os.listdir(tmp_dir) == ["store"]
 
 
+def test_a_table_is_replaced_by_rows_made_from_it(spark, tmp_dir):
+    path = f"{tmp_dir}/numbers"
+    table = replace_table(spark.range(10), path)
+    assert replace_table(table.where("id > 6"), path).count() == 3
+    assert spark.read.parquet(path).count() == 3 and os.listdir(tmp_dir) == ["numbers"]
+
+
 def test_changed_files_are_another_input(spark, tmp_dir):
     _store(spark, tmp_dir, [("a_1", 0)])
     path = f"{tmp_dir}/image_vectors.parquet"

@@ -8,6 +8,7 @@ import math
 import numpy as np
 import pytest
 
+from pawline.operators import svm
 from pawline.operators.selection import Grid
 from pawline.plans.suite import ClassifierSuite
 
@@ -49,7 +50,9 @@ def fitted(spark):
     labels = ["Zeta", "alpha", "beta"]
     rows = make_rows(rng, [9, 12, 7], labels)
     df = spark.createDataFrame(rows, "id string, label string, split string, features array<double>")
-    suite = ClassifierSuite(spark, df, Grid((3, 10, 40), (1.0, 0.5), (0.01,)), width=W).fit()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(svm, "RUN_BYTES", 5 * 8 * W)  # five runs in a set: three sets
+        suite = ClassifierSuite(spark, df, Grid((3, 10, 40), (1.0, 0.5), (0.01,)), width=W).fit()
     return suite, rows
 
 
