@@ -51,7 +51,7 @@ def fitted(spark):
     rows = make_rows(rng, [9, 12, 7], labels)
     df = spark.createDataFrame(rows, "id string, label string, split string, features array<double>")
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(svm, "RUN_BYTES", 5 * 8 * W)  # five runs in a set: three sets
+        patch.setattr(svm, "RUN_BYTES", 5 * 8 * W)  # five runs in a set: several sets
         suite = ClassifierSuite(spark, df, Grid((3, 10, 40), (1.0, 0.5), (0.01,)), width=W).fit()
     return suite, rows
 
