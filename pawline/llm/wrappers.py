@@ -3,7 +3,7 @@
 Pages of a host come from a few templates. Their token streams are aligned one
 after the other into one expression without unions: elements that follow each
 other alike become a repeated group, elements that some pages lack an optional one,
-and texts that differ a slot. The wrapper then tells which slots hold the article.
+and texts that differ a slot. The wrapper tells which text is the host's and which a page's own.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
-from functools import reduce
+from functools import lru_cache, reduce
 
 import pandas as pd
 from pyspark import TaskContext
@@ -139,36 +139,50 @@ def _aligned(a: list[Node], b: list[Node]) -> list[Node]:
     return _repeats(out)
 
 
-def article_paths(wrapper: Node) -> list[str]:
-    """Paths of the slots that hold the main text: those in an article element,
-    or else those in the smallest element with most of the text that varies."""
-    slots: list[tuple[tuple[str, ...], int]] = []
+@lru_cache(1 << 16)
+def _standing(path: str) -> tuple[bool, bool]:
+    """Whether a path of labels leads through an element without main text, and whether through an article."""
+    other = inside = False
+    for label in path.split("/"):
+        words = set(label.split())
+        other = other or bool(words & OTHER or words & OUTER and not inside)
+        inside = inside or bool(words & ARTICLE)
+    return other, inside
+
 
-    def walk(node: Node, path: tuple[str, ...], inside: bool) -> None:
-        words = set(node[0].split())
+def fixed_paths(wrapper: Node) -> list[str]:
+    """Paths of the slots whose text is the same on all pages."""
+    texts: dict[str, set[str | None]] = {}
+
+    def walk(node: Node, path: tuple[str, ...]) -> None:
         if node[0] == "#":
-            slots.append((path, node[4] if node[3] is None or inside else 0))
-        elif node[0][:1] == "(":
-            for child in node[2]:
-                walk(child, path, inside)
-        elif not (words & OTHER or words & OUTER and not inside):
-            for child in node[2]:
-                walk(child, (*path, node[0]), inside or bool(words & ARTICLE))
-
-    walk(wrapper, (), False)
-    inner = [s for s in slots if any(ARTICLE & set(label.split()) for label in s[0])]
-    if not inner:
-        inner, depth = [s for s in slots if s[1]] or slots, 1
-        while True:  # go into a child as long as it holds nearly all of the text
-            parts: dict[tuple, int] = {}
-            for path, size in inner:
-                parts[path[:depth + 1]] = parts.get(path[:depth + 1], 0) + size
-            best = max(parts, key=parts.__getitem__, default=())
-            deeper = any(len(p) > len(best) and p[:depth + 1] == best for p, _ in inner)
-            if not deeper or parts[best] < 0.7 * sum(parts.values()):
-                break
-            inner, depth = [s for s in inner if s[0][:depth + 1] == best], depth + 1
-    return sorted({"/".join(path) for path, _ in inner})
+            texts.setdefault("/".join(path), set()).add(node[3])
+        for child in node[2]:
+            walk(child, path if node[0][:1] == "(" else (*path, node[0]))
+
+    walk(wrapper, ())
+    return sorted(path for path, found in texts.items() if len(found) == 1 and None not in found)
+
+
+def main_blocks(blocks: list[tuple[str, str]], fixed: set[str]) -> list[str]:
+    """The blocks of one page that hold its main text: those in an article element,
+    or else those in the smallest element with most of the text that varies."""
+    open_blocks = [(path, text) for path, text in blocks if not _standing(path)[0]]
+    inner = [text for path, text in open_blocks if _standing(path)[1]]
+    if inner:
+        return inner
+    slots = [(path.split("/"), text) for path, text in open_blocks if path not in fixed]
+    slots, depth = slots or [(path.split("/"), text) for path, text in open_blocks], 1
+    while True:  # go into a child as long as it holds nearly all of the text
+        parts: dict[tuple, int] = {}
+        for path, text in slots:
+            key = tuple(path[:depth + 1])
+            parts[key] = parts.get(key, 0) + len(text)
+        best = max(parts, key=parts.__getitem__, default=())
+        deeper = any(len(p) > len(best) and tuple(p[:depth + 1]) == best for p, _ in slots)
+        if not deeper or parts[best] < 0.7 * sum(parts.values()):
+            return [text for _, text in slots]
+        slots, depth = [s for s in slots if tuple(s[0][:depth + 1]) == best], depth + 1
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
@@ -198,21 +212,23 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     """The id, url and main text of every page, blocks joined by line breaks, and its length.
 
     White space in a block becomes one space. A null or empty page has an empty
-    text. Pages without a host in their url count as one host's.
+    text. The host's wrapper tells which text varies; where the article lies is
+    told for each page, as a host may have several templates. A page without a
+    host in its url is judged by itself.
     """
     ship_package(pages.sparkSession)
-    rows = pages.select(F.col(id_col), F.col(url_col), F.col(html_col).alias("html"), F.coalesce(
+    rows = pages.select(F.col(id_col), F.col(url_col), F.col(html_col).alias("html"), F.nullif(
         F.regexp_extract(url_col, r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1), F.lit("")).alias("host"))
 
     def paths(found: pd.Series) -> pd.Series:
-        return found.map(lambda w: article_paths(json.loads(w)))
+        return found.map(lambda w: fixed_paths(json.loads(w)))
 
-    def extract(html_texts: pd.Series, chosen: pd.Series) -> pd.Series:
-        return pd.Series(["\n".join(text for path, text in parse(page)[1] if path in set(keep))
-                          for page, keep in zip(html_texts, chosen)], dtype=object)
+    def extract(html_texts: pd.Series, fixed: pd.Series) -> pd.Series:
+        return pd.Series(["\n".join(main_blocks(parse(page)[1], set() if same is None else set(same)))
+                          for page, same in zip(html_texts, fixed)], dtype=object)
 
-    rules = stored_texts(wrappers(rows).select("host", F.pandas_udf(paths, "array<string>")("wrapper").alias("paths")),
-                         "article-paths")
-    text = F.pandas_udf(extract, "string")("html", "paths")
-    return rows.join(rules, "host").select(id_col, url_col, text.alias("text")).withColumn(
+    rules = stored_texts(wrappers(rows.where(F.col("host").isNotNull())).select(
+        "host", F.pandas_udf(paths, "array<string>")("wrapper").alias("fixed")), "fixed-paths")
+    text = F.pandas_udf(extract, "string")("html", "fixed")
+    return rows.join(rules, "host", "left").select(id_col, url_col, text.alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))

@@ -42,10 +42,21 @@ def test_main_text(spark):
     got = main_texts(spark.createDataFrame(rows + rows[:1], SCHEMA).repartition(4)).collect()
     assert len(got) == len(rows) + 1
     for r in got:
-        if r.page_id != 202:
-            assert r.text == expected[r.page_id], r.page_id
+        assert r.text == expected[r.page_id], r.page_id
         assert r.n_chars == len(r.text)
 
 
+def _texts(spark, pages):
+    rows = [(i, url, page, 0, 0) for i, (url, page) in enumerate(pages)]
+    return [r.text for r in main_texts(spark.createDataFrame(rows, SCHEMA)).orderBy("page_id").collect()]
+
+
+def test_templates_of_one_host_do_not_empty_each_other(spark):
+    pages = [("https://c.example/", FRAME.format(i, ARTICLE.format(i, "") if i % 2 else PLAIN.format(i, "", "")))
+             for i in range(8)]
+    assert _texts(spark, pages) == [f"Title {i}\nA & bold {i}.\nNext line" if i % 2 else
+                                    f"Head {i}\nLong text of number {i}" for i in range(8)]
+
+
 def test_empty_table(spark):
     assert main_texts(spark.createDataFrame([], SCHEMA)).collect() == []
