@@ -34,13 +34,20 @@ INLINE = set("""a abbr b bdi bdo big cite code data del dfn em font i ins kbd ma
 #: An opening element ends these, when they are the innermost open ones.
 ENDED_BY = {"li": {"li", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"},
             "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}}
-#: Elements, and words in their class, id or role, that hold no main text.
+#: Elements that hold no main text.
+NEVER = set("nav footer aside button menu dialog head".split())
+#: Nor do elements with such a name, class, id or role, unless most of the text is in them.
 OTHER = set("""nav footer aside form button menu dialog ad ads advert advertisement advertising banner sponsor sponsored
                promo promotion cookie cookies consent notice notices alert popup modal newsletter subscribe share sharing
                social sidebar widget related recommended navigation navbar breadcrumb breadcrumbs pagination pager
                copyright comment comments disqus replies reply respond login signup search toolbar""".split())
+#: Words that a class may join to those: "comment-list" holds comments, but "with-sidebar" no sidebar.
+PARTS = set("""area bar block bottom box button buttons container group inner item items left link links list right
+               section top wrap wrapper""".split())
+#: Readers' texts are often longer than the article; they count as the page's own only if there is hardly anything else.
+THREAD = set("comment comments disqus replies reply respond".split())
 #: These hold no main text outside an article.
-OUTER = {"header", "masthead", "head"}
+OUTER = {"header", "masthead"}
 ARTICLE = {"article", "main"}
 #: Longest run of elements that is looked for as a repeated group.
 GROUP = 4
@@ -50,8 +57,18 @@ Node = list  # [label, quantifier, children, text or None, characters]
 
 
 def _label(name: str, attributes: str) -> str:
-    words = re.findall(r"[a-z]+", " ".join(NAMES.findall(attributes)).lower())
-    return " ".join([name, *dict.fromkeys(words)])
+    names = re.findall(r"""[^\s"'/]+""", re.sub(r"\d+", "", " ".join(NAMES.findall(attributes)).lower()))
+    return " ".join([name, *dict.fromkeys(names)])
+
+
+@lru_cache(1 << 16)
+def _others(label: str) -> frozenset[str]:
+    """The words by which an element holds no main text. All words of a class must fit, not just one."""
+    name, *classes = label.split(" ")
+    if name in {"html", "body"} | ARTICLE:
+        return frozenset()
+    words = [set(re.findall(r"[^\W_]+", c)) for c in (name, *classes)]
+    return frozenset().union(*(w & OTHER for w in words if w & OTHER and w <= OTHER | PARTS))
 
 
 def parse(page: str | None) -> tuple[Node, list[tuple[str, str]]]:
@@ -77,7 +94,7 @@ def parse(page: str | None) -> tuple[Node, list[tuple[str, str]]]:
         if not name or name in VOID and name != "hr":
             continue
         label = name if closing or not attributes else _label(name, attributes)
-        if name in INLINE and not OTHER & set(label.split()[1:]) and open_nodes[-1][0].split(" ")[0] != name:
+        if name in INLINE and not _others(label) and open_nodes[-1][0].split(" ")[0] != name:
             continue
         end_block()
         if closing:
@@ -140,34 +157,54 @@ def _aligned(a: list[Node], b: list[Node]) -> list[Node]:
 
 
 @lru_cache(1 << 16)
-def _standing(path: str) -> tuple[bool, bool]:
-    """Whether a path of labels leads through an element without main text, and whether through an article."""
-    other = inside = False
-    for label in path.split("/"):
-        words = set(label.split())
-        other = other or bool(words & OTHER or words & OUTER and not inside)
-        inside = inside or bool(words & ARTICLE)
-    return other, inside
-
-
-def fixed_paths(wrapper: Node) -> list[str]:
-    """Paths of the slots whose text is the same on all pages."""
+def _standing(path: str) -> tuple[tuple[str, ...] | None, bool]:
+    """The elements on a path of labels that hold no main text by their names, None if
+    one of them never does, and whether the path leads through an article."""
+    labels, others, never, inside = path.split("/"), [], False, False
+    for i, label in enumerate(labels):
+        name, *classes = label.split(" ")
+        if name == "body":  # ends a head left open
+            others, never = [], False
+        never = never or name in NEVER
+        inside = inside or name in ARTICLE
+        if _others(label) or not inside and name != "body" and OUTER & {name, *classes}:
+            others.append("/".join(labels[:i + 1]))
+    return None if never else tuple(others), inside
+
+
+def article_rules(wrapper: Node) -> tuple[list[str], list[str]]:
+    """Paths of the slots whose text is the same on all pages, and of elements that
+    hold most of the other text, whatever their names say."""
     texts: dict[str, set[str | None]] = {}
+    sizes: dict[str, int] = {}
 
     def walk(node: Node, path: tuple[str, ...]) -> None:
         if node[0] == "#":
-            texts.setdefault("/".join(path), set()).add(node[3])
+            at = "/".join(path)
+            texts.setdefault(at, set()).add(node[3])
+            sizes[at] = sizes.get(at, 0) + node[4]
         for child in node[2]:
             walk(child, path if node[0][:1] == "(" else (*path, node[0]))
 
     walk(wrapper, ())
-    return sorted(path for path, found in texts.items() if len(found) == 1 and None not in found)
-
-
-def main_blocks(blocks: list[tuple[str, str]], fixed: set[str]) -> list[str]:
+    fixed = {path for path, found in texts.items() if len(found) == 1 and None not in found}
+    own = [p for p in texts if _standing(p)[0] is not None]
+    own = [p for p in own if p not in fixed] or own
+    held: dict[str, int] = {}
+    for path in own:
+        for element in _standing(path)[0]:
+            held[element] = held.get(element, 0) + sizes[path]
+    whole = sum(sizes[p] for p in own)
+    return sorted(fixed), sorted(e for e, size in held.items() if size > whole * (
+        0.9 if _others(e.rsplit("/", 1)[-1]) & THREAD else 0.5))
+
+
+def main_blocks(blocks: list[tuple[str, str]], fixed: set[str], main: set[str]) -> list[str]:
     """The blocks of one page that hold its main text: those in an article element,
-    or else those in the smallest element with most of the text that varies."""
-    open_blocks = [(path, text) for path, text in blocks if not _standing(path)[0]]
+    or else those in the smallest element with most of the text that varies.
+    `fixed` and `main` are what `article_rules` finds."""
+    open_blocks = [(path, text) for path, text in blocks
+                   if (others := _standing(path)[0]) is not None and main.issuperset(others)]
     inner = [text for path, text in open_blocks if _standing(path)[1]]
     if inner:
         return inner
@@ -185,6 +222,13 @@ def main_blocks(blocks: list[tuple[str, str]], fixed: set[str]) -> list[str]:
         slots, depth = [s for s in slots if tuple(s[0][:depth + 1]) == best], depth + 1
 
 
+def main_text(page: str | None, fixed: list[str] | None, main: list[str] | None) -> str:
+    """The main text by the host's rules, or by the page's own if there are none or they find nothing."""
+    tree, blocks = parse(page)
+    found = [] if fixed is None else main_blocks(blocks, set(fixed), set(main))
+    return "\n".join(found or main_blocks(blocks, *map(set, article_rules(tree))))
+
+
 def wrappers(pages: DataFrame) -> DataFrame:
     """(host, wrapper) as JSON, from pages (host, html). A host's pages are aligned
     where they lie; the partial wrappers then meet in two steps."""
@@ -220,15 +264,14 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     rows = pages.select(F.col(id_col), F.col(url_col), F.col(html_col).alias("html"), F.nullif(
         F.regexp_extract(url_col, r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1), F.lit("")).alias("host"))
 
-    def paths(found: pd.Series) -> pd.Series:
-        return found.map(lambda w: fixed_paths(json.loads(w)))
+    def rules_of(found: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([article_rules(json.loads(w)) for w in found], columns=["fixed", "main"])
 
-    def extract(html_texts: pd.Series, fixed: pd.Series) -> pd.Series:
-        return pd.Series(["\n".join(main_blocks(parse(page)[1], set() if same is None else set(same)))
-                          for page, same in zip(html_texts, fixed)], dtype=object)
+    def extract(html_texts: pd.Series, fixed: pd.Series, main: pd.Series) -> pd.Series:
+        return pd.Series([main_text(*page) for page in zip(html_texts, fixed, main)], dtype=object)
 
-    rules = stored_texts(wrappers(rows.where(F.col("host").isNotNull())).select(
-        "host", F.pandas_udf(paths, "array<string>")("wrapper").alias("fixed")), "fixed-paths")
-    text = F.pandas_udf(extract, "string")("html", "fixed")
+    found = F.pandas_udf(rules_of, "fixed array<string>, main array<string>")("wrapper")
+    rules = stored_texts(wrappers(rows.where(F.col("host").isNotNull())).select("host", found.alias("rules")), "article-rules")
+    text = F.pandas_udf(extract, "string")("html", "rules.fixed", "rules.main")
     return rows.join(rules, "host", "left").select(id_col, url_col, text.alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))

@@ -58,5 +58,16 @@ def test_templates_of_one_host_do_not_empty_each_other(spark):
                                     f"Head {i}\nLong text of number {i}" for i in range(8)]
 
 
+def test_a_word_in_a_class_does_not_empty_a_page(spark):
+    article = "<h1>Title {0}</h1><p>Long text of number {0}</p>"
+    frames = ["<html><head><title>x</title><body class='has-sidebar widget'><article>%s</article>",
+              "<div class='content with-sidebar'>%s</div><div class='sidebar-left'><p>Also {0}</p></div>",
+              "<article class='post comment-open'>%s</article><ul class=comment-list><li>First! {0}</ul>",
+              "<form id=widget>%s</form><div class=related><p>Also {0}</p></div>",
+              "<div class=post>%s</div><div id=comments><p>This comment is longer than the text of number {0}.</p></div>"]
+    pages = [(f"https://{k}.example/", (f % article).format(i)) for k, f in enumerate(frames) for i in range(3)]
+    assert _texts(spark, pages) == [f"Title {i}\nLong text of number {i}" for _ in frames for i in range(3)]
+
+
 def test_empty_table(spark):
     assert main_texts(spark.createDataFrame([], SCHEMA)).collect() == []
