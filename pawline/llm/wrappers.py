@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache, reduce
+from os.path import commonprefix
 
 import pandas as pd
 from pyspark import TaskContext
@@ -49,6 +50,8 @@ THREAD = set("comment comments disqus replies reply respond".split())
 #: These hold no main text outside an article.
 OUTER = {"header", "masthead"}
 ARTICLE = {"article", "main"}
+#: Elements that hold a part of an article, never all of it.
+PARTIAL = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr th blockquote pre figure figcaption".split())
 #: Longest run of elements that is looked for as a repeated group.
 GROUP = 4
 #: Partitions whose partial wrappers meet first.
@@ -201,25 +204,27 @@ def article_rules(wrapper: Node) -> tuple[list[str], list[str]]:
 
 def main_blocks(blocks: list[tuple[str, str]], fixed: set[str], main: set[str]) -> list[str]:
     """The blocks of one page that hold its main text: those in an article element,
-    or else those in the smallest element with most of the text that varies.
-    `fixed` and `main` are what `article_rules` finds."""
-    open_blocks = [(path, text) for path, text in blocks
-                   if (others := _standing(path)[0]) is not None and main.issuperset(others)]
-    inner = [text for path, text in open_blocks if _standing(path)[1]]
-    if inner:
-        return inner
-    slots = [(path.split("/"), text) for path, text in open_blocks if path not in fixed]
-    slots, depth = slots or [(path.split("/"), text) for path, text in open_blocks], 1
-    while True:  # go into a child as long as it holds nearly all of the text
-        parts: dict[tuple, int] = {}
-        for path, text in slots:
-            key = tuple(path[:depth + 1])
-            parts[key] = parts.get(key, 0) + len(text)
-        best = max(parts, key=parts.__getitem__, default=())
-        deeper = any(len(p) > len(best) and tuple(p[:depth + 1]) == best for p, _ in slots)
-        if not deeper or parts[best] < 0.7 * sum(parts.values()):
-            return [text for _, text in slots]
-        slots, depth = [s for s in slots if tuple(s[0][:depth + 1]) == best], depth + 1
+    or else those in the smallest element with all the text that varies. `fixed`
+    and `main` are what `article_rules` finds."""
+    known = [(path, text, [o for o in others if o not in main]) for path, text in blocks
+             if (others := _standing(path)[0]) is not None]
+    open_paths = [path for path, _, others in known if not others]
+    if any(_standing(path)[1] for path in open_paths):
+        return [text for path, text, others in known if not others and _standing(path)[1]]
+    own = {path for path in open_paths if path not in fixed} or set(open_paths)
+    element = commonprefix([path.split("/") for path in own])
+    while element and element[-1].split(" ")[0] in PARTIAL:
+        element.pop()
+    if not element:
+        return []
+    deep = element[-1].split(" ")[0] not in ("", "html", "body")
+
+    def inside(path: str, others: list[str]) -> bool:
+        """Whether the element holds the block; of a header in it, what is the page's own counts."""
+        heading = deep and path not in fixed and not any(_others(o.rsplit("/", 1)[-1]) for o in others)
+        return (not others or heading) and path.split("/")[:len(element)] == element
+
+    return [text for path, text, others in known if inside(path, others)]
 
 
 def main_text(page: str | None, fixed: list[str] | None, main: list[str] | None) -> str:

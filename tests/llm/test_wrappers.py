@@ -69,5 +69,16 @@ def test_a_word_in_a_class_does_not_empty_a_page(spark):
     assert _texts(spark, pages) == [f"Title {i}\nLong text of number {i}" for _ in frames for i in range(3)]
 
 
+def test_headline_intro_and_what_stands_beside_a_long_list_are_kept(spark):
+    rows = "".join(f"<li>entry {k} of many" for k in range(40))
+    pages = [("https://d.example/", f"<div class=post><header><h1>Head {i}</h1></header><p>Intro {i}</p><div class=entry>"
+              f"<p>{'Long text ' * 30}{i}</p></div></div><p>Follow us</p>") for i in range(3)]
+    pages += [("https://e.example/", f"<div class=post><p>Before {i}</p><ul>{rows} {i}</ul><p>After {i}</p></div>")
+              for i in range(3)]
+    entries = "\n".join(f"entry {k} of many" for k in range(40))
+    assert _texts(spark, pages) == [f"Head {i}\nIntro {i}\n{'Long text ' * 30}{i}" for i in range(3)] + [
+        f"Before {i}\n{entries} {i}\nAfter {i}" for i in range(3)]
+
+
 def test_empty_table(spark):
     assert main_texts(spark.createDataFrame([], SCHEMA)).collect() == []
