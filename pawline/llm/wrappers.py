@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache, reduce
+from hashlib import blake2b
 from os.path import commonprefix
 
 import pandas as pd
@@ -56,7 +57,11 @@ PARTIAL = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr
 GROUP = 4
 #: Partitions whose partial wrappers meet first.
 MERGED = 64
-Node = list  # [label, quantifier, children, text or None, characters]
+Node = list  # [label, quantifier, children, hash of the text or None, characters, pages]
+
+
+def _hash(text: str) -> str:
+    return blake2b(text.encode(), digest_size=8).hexdigest()
 
 
 def _label(name: str, attributes: str) -> str:
@@ -76,14 +81,14 @@ def _others(label: str) -> frozenset[str]:
 
 def parse(page: str | None) -> tuple[Node, list[tuple[str, str]]]:
     """The page's tree and its blocks of text, each with its path of labels."""
-    root: Node = ["", "1", [], None, 0]
+    root: Node = ["", "1", [], None, 0, 1]
     open_nodes, text, blocks = [root], [], []
 
     def end_block() -> None:
         block = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if block:
-            open_nodes[-1][2].append(["#", "1", [], block[:40], len(block)])
+            open_nodes[-1][2].append(["#", "1", [], _hash(block), len(block), 1])
             blocks.append(("/".join(n[0] for n in open_nodes), block))
 
     for token in TOKEN.finditer(page or ""):
@@ -108,7 +113,7 @@ def parse(page: str | None) -> tuple[Node, list[tuple[str, str]]]:
         while open_nodes[-1][0].split(" ")[0] in ENDED_BY.get(name, {"p"}) and name not in INLINE:
             open_nodes.pop()
         if name != "hr":
-            node = [label, "1", [], None, 0]
+            node = [label, "1", [], None, 0, 1]
             open_nodes[-1][2].append(node)
             open_nodes.append(node)
     end_block()
@@ -117,46 +122,51 @@ def parse(page: str | None) -> tuple[Node, list[tuple[str, str]]]:
 
 def folded(node: Node) -> Node:
     """The tree with runs of alike children as repeated groups."""
-    return [node[0], node[1], _repeats([folded(c) for c in node[2]]), *node[3:]]
+    return [node[0], node[1], _repeats([folded(c) for c in node[2]], True), *node[3:]]
 
 
-def _repeats(children: list[Node]) -> list[Node]:
+def _repeats(children: list[Node], one_page: bool) -> list[Node]:
     for size in range(1, GROUP + 1):
         out, at = [], 0
         while at < len(children):
             unit, end = children[at:at + size], at + size
             labels = [c[0] for c in unit]
             while len(unit) == size and [c[0] for c in children[end:end + size]] == labels:
-                unit = [merged(a, b) for a, b in zip(unit, children[end:end + size])]
+                unit = [merged(a, b, one_page) for a, b in zip(unit, children[end:end + size])]
                 end += size
             if end == at + size:
                 out.append(children[at])
                 at += 1
             else:
-                out += [[c[0], "+", *c[2:]] for c in unit] if size == 1 else [[f"({','.join(labels)})", "+", unit, None, 0]]
+                out += [[c[0], "+", *c[2:]] for c in unit] if size == 1 else [[f"({','.join(labels)})", "+", unit, None, 0, 1]]
                 at = end
         children = out
     return children
 
 
-def merged(a: Node, b: Node) -> Node:
-    """The expression that matches what either of two with the same label matches."""
+def merged(a: Node, b: Node, one_page: bool = False) -> Node:
+    """The expression that matches what either of two with the same label matches.
+    Texts that follow each other on one page are one text; those of two pages are compared."""
     both = {a[1], b[1]}
     times = a[1] if len(both) == 1 else "*" if both & {"*", "?"} and both & {"*", "+"} else "+" if "+" in both else "?"
-    return [a[0], times, _aligned(a[2], b[2]), a[3] if a[3] == b[3] else None, a[4] + b[4]]
+    if one_page:
+        text, pages = a[3] and b[3] and _hash(a[3] + b[3]), max(a[5], b[5])
+    else:
+        text, pages = a[3] if a[3] == b[3] else None, a[5] + b[5]
+    return [a[0], times, _aligned(a[2], b[2], one_page), text, a[4] + b[4], pages]
 
 
-def _aligned(a: list[Node], b: list[Node]) -> list[Node]:
+def _aligned(a: list[Node], b: list[Node], one_page: bool) -> list[Node]:
     x, y = [n[0] for n in a], [n[0] for n in b]
     if x == y:
-        return [merged(m, n) for m, n in zip(a, b)]
+        return [merged(m, n, one_page) for m, n in zip(a, b)]
     out = []
     for what, i, j, k, m in SequenceMatcher(None, x, y, autojunk=False).get_opcodes():
         if what == "equal":
-            out += [merged(p, q) for p, q in zip(a[i:j], b[k:m])]
+            out += [merged(p, q, one_page) for p, q in zip(a[i:j], b[k:m])]
         else:
             out += [[n[0], "*" if n[1] in "+*" else "?", *n[2:]] for n in a[i:j] + b[k:m]]
-    return _repeats(out)
+    return _repeats(out, one_page)
 
 
 @lru_cache(1 << 16)
@@ -176,21 +186,23 @@ def _standing(path: str) -> tuple[tuple[str, ...] | None, bool]:
 
 
 def article_rules(wrapper: Node) -> tuple[list[str], list[str]]:
-    """Paths of the slots whose text is the same on all pages, and of elements that
-    hold most of the other text, whatever their names say."""
+    """Paths of the slots whose text is the same on all of several pages, and of
+    elements that hold most of the other text, whatever their names say."""
     texts: dict[str, set[str | None]] = {}
     sizes: dict[str, int] = {}
+    pages: dict[str, int] = {}
 
     def walk(node: Node, path: tuple[str, ...]) -> None:
         if node[0] == "#":
             at = "/".join(path)
             texts.setdefault(at, set()).add(node[3])
             sizes[at] = sizes.get(at, 0) + node[4]
+            pages[at] = max(pages.get(at, 0), node[5])
         for child in node[2]:
             walk(child, path if node[0][:1] == "(" else (*path, node[0]))
 
     walk(wrapper, ())
-    fixed = {path for path, found in texts.items() if len(found) == 1 and None not in found}
+    fixed = {path for path, found in texts.items() if len(found) == 1 and None not in found and pages[path] > 1}
     own = [p for p in texts if _standing(p)[0] is not None]
     own = [p for p in own if p not in fixed] or own
     held: dict[str, int] = {}

@@ -80,5 +80,15 @@ def test_headline_intro_and_what_stands_beside_a_long_list_are_kept(spark):
         f"Before {i}\n{entries} {i}\nAfter {i}" for i in range(3)]
 
 
+def test_texts_that_occur_once_or_in_every_article_are_kept(spark):
+    start = "The same forty characters and more at the start, then number"
+    quote = "<blockquote>Said once</blockquote>"
+    pages = [("https://f.example/", f"<p>Follow us</p><div class=post><h2>Ingredients</h2><p>{start} {i}</p>"
+              f"{quote if i == 1 else ''}</div>") for i in range(3)]
+    pages += [("https://g.example/", "<div><h1>Only headline</h1><p>One</p><p>Two</p></div>")]
+    assert _texts(spark, pages) == [f"Ingredients\n{start} {i}" + ("\nSaid once" if i == 1 else "") for i in range(3)] + [
+        "Only headline\nOne\nTwo"]
+
+
 def test_empty_table(spark):
     assert main_texts(spark.createDataFrame([], SCHEMA)).collect() == []
