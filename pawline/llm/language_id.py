@@ -20,6 +20,8 @@ from pawline.session import ship_package
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 GRAM = 4
+#: How often a word or n-gram counts as seen in every language beforehand.
+UNSEEN = 0.1
 #: Characters whose words a worker holds at once.
 CHARS = 4_000_000
 
@@ -64,17 +66,29 @@ class LanguageModel:
         return out
 
 
+def _shares(counts: dict[str, int], sample_docs: int) -> dict[str, float]:
+    """The share of each language's texts to take: all of the rare ones, and equally many of the others."""
+    shares, left = {}, sample_docs
+    for i, (lang, n) in enumerate(sorted(counts.items(), key=lambda x: (x[1], x[0]))):
+        taken = min(n, left / (len(counts) - i))
+        shares[lang], left = taken / n, left - taken
+    return shares
+
+
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_docs: int = 20_000,
         entries: int = 100_000) -> LanguageModel:
     """Learn from `labelled`, whose null texts and languages are left out.
 
-    About `sample_docs` texts are used, chosen by their hash, and the `entries`
-    most frequent words and n-grams are kept: these two bound the model. All
-    languages count alike, however many texts each has.
+    About `sample_docs` texts are used, chosen by their hash for each language, and
+    the `entries` words and n-grams most frequent in any language are kept: these
+    two bound the model. All languages count alike, however many texts each has.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    share = min(1.0, sample_docs / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    shares = _shares(dict(rows.groupBy("lang").count().collect()), sample_docs)
+    if not shares:
+        return LanguageModel([], {}, {}, np.zeros((1, 0)))
+    limits = F.create_map(*(F.lit(x) for lang, share in shares.items() for x in (lang, int(share * (1 << 20)) + 1)))
+    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < limits[F.col("lang")])
     words = (rows.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("key"))
              .groupBy("lang", "key").agg(F.count("*").alias("n")))
     words = stored(words, "language-words")
@@ -82,16 +96,18 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sam
     grams = words.select("lang", "n", padded.alias("key")).select("lang", "n", F.explode(F.expr(
         f"""flatten(transform(sequence(1, {GRAM}),
             n -> transform(sequence(1, greatest(1, length(key) - n + 1)), i -> substring(key, i, n))))""")).alias("key"))
-    counted = []
-    for table in (words, grams.groupBy("lang", "key").agg(F.sum("n").alias("n"))):
-        counted.append(table.orderBy(F.desc("n"), "key", "lang").limit(entries).toPandas())
     totals = dict(words.groupBy("lang").agg(F.sum("n")).collect())
     languages = sorted(totals)
+    if not languages:
+        return LanguageModel([], {}, {}, np.zeros((1, 0)))
+    sizes = np.array([totals[x] for x in languages], float)
+    sums = [F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)).alias(f"n{i}") for i, x in enumerate(languages)]
+    frequency = F.array_max(F.array(*(F.col(f"n{i}") / F.lit(float(size)) for i, size in enumerate(sizes))))
     parts, indexes, start = [np.zeros((1, len(languages)))], [], 1  # row 0 stands for no word
-    for table in counted:
-        seen = table.pivot(index="key", columns="lang", values="n").reindex(columns=languages).fillna(0)
-        share = (seen + 0.1) / np.array([totals[x] for x in languages], float)
-        parts.append(np.log(share.to_numpy() if len(seen) else np.zeros((0, len(languages)))))
+    for table in (words, grams):
+        seen = table.groupBy("key").agg(*sums).orderBy(frequency.desc(), "key").limit(entries).toPandas().set_index("key")
+        # What a language never had gets little in all of them, also in those with few words.
+        parts.append(np.log((seen.to_numpy(float) + UNSEEN) / (sizes + UNSEEN * len(seen))))
         indexes.append(dict(zip(seen.index, range(start, start + len(seen)))))
         start += len(seen)
     return LanguageModel(languages, *indexes, np.concatenate(parts))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -34,6 +35,30 @@ def test_words_come_first_and_unseen_ones_back_off(spark):
     assert model.predict(pd.Series(["der hund " * 50_000]))["lang"][0] == "de"
 
 
+def _made_up(letters, size, seed):
+    """Words made up for the test, a few of them frequent and most of them rare."""
+    rng = np.random.default_rng(seed)
+    words = ["".join(rng.choice(list(letters), 6)) for _ in range(3000)]
+    odds = 1 / np.arange(1, 3001)
+    return [" ".join(rng.choice(words, 50, p=odds / odds.sum())) for _ in range(size)]
+
+
+def test_a_language_with_few_words_does_not_win_other_texts(spark):
+    texts = _made_up("abcdefgh", 1000, 1)
+    rows = [(i, t, "aa", "") for i, t in enumerate(texts[:900])] + [(900, "ponk rulm sotz " * 5, "pp", "")]
+    model = fit(spark.createDataFrame(rows, SCHEMA))
+    assert set(model.predict(pd.Series(texts[900:]))["lang"]) == {"aa"}
+    assert model.predict(pd.Series(["rulm ponk"]))["lang"][0] == "pp"
+
+
+def test_rare_languages_are_learned_from_all_their_texts(spark):
+    rare = _made_up("pqrstuvw", 10, 2)
+    rows = [(i, t, "aa", "") for i, t in enumerate(_made_up("abcdefgh", 1000, 1))] + [(i, t, "pp", "") for i, t in enumerate(rare)]
+    model = fit(spark.createDataFrame(rows, SCHEMA), sample_docs=50)
+    assert model.words.keys() >= set(" ".join(rare).split())
+    assert len(model.words) < 2000
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "text", None, "")], SCHEMA)
     row = docs.select(predictor(docs, fit(docs)).alias("found")).first()
