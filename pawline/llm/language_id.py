@@ -125,6 +125,10 @@ def predictor(docs: DataFrame, model: LanguageModel, text_col: str = "text") ->
 
 
 def keep_identified(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """`docs` without texts of undetermined language, by a model learned from its own labels."""
-    found = predictor(docs, fit(docs, text_col, lang_col), text_col)
+    """`docs` without texts of undetermined language, by a model learned from its own labels.
+    If none is labelled, only null texts and those without a letter go."""
+    model = fit(docs, text_col, lang_col)
+    if not model.languages:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
+    found = predictor(docs, model, text_col)
     return docs.where(found["lang"] != UNDETERMINED)

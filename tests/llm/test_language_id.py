@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from pawline.llm.language_id import fit, predictor
+from pawline.llm.language_id import fit, keep_identified, predictor
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 ENGLISH = "the cat and the dog went over the hill with this and that"
@@ -64,3 +64,8 @@ def test_nothing_to_learn_from(spark):
     row = docs.select(predictor(docs, fit(docs)).alias("found")).first()
     assert row.found.lang == "und" and row.found.score == 0.0
     assert docs.limit(0).select(predictor(docs, fit(docs.limit(0)))).collect() == []
+
+
+def test_unlabelled_documents_are_kept(spark):
+    rows = [(1, "text", None, ""), (2, "12 %", None, ""), (3, None, None, ""), (4, "日本", None, "")]
+    assert sorted(r.doc_id for r in keep_identified(spark.createDataFrame(rows, SCHEMA)).collect()) == [1, 4]
