@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawline.llm import decision_lists, exact_dedup, language_id, matrices, mixing, packing, pseudonyms, simhash, wrappers
+from pawline.llm import (decision_lists, exact_dedup, language_id, matrices, mixing, packing, pseudonyms, simhash,
+                         vector_copies, wrappers)
 
 SEQUENCE = 2048
 
@@ -78,3 +79,8 @@ def replace_personal_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text with pseudonyms for personal values. Set PSEUDONYM_KEY
     to a secret: without one, anybody can work the pseudonyms out."""
     return pseudonyms.pseudonymised(_table(spark, folder, "documents"), os.environ.get("PSEUDONYM_KEY", "not secret"))
+
+
+def link_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's links to others at a cosine of 0.9 or more, and its group of near copies."""
+    return vector_copies.near_vectors(_table(spark, folder, "embeddings"), cosine=0.9)
