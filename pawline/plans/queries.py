@@ -21,10 +21,9 @@ from pawline.operators import profile as prof
 from pawline.operators import splits as sp
 from pawline.operators import tasks as tk
 from pawline.plans.suite import ClassifierSuite
-from pawline.session import input_version, new_run_dir, ship_package
+from pawline.session import input_version, job_dir, new_run_dir, ship_package
 from pawline.sources import feature_files as ff
 from pawline.sources import vector_store as vs
-from pawline.sources.writers import replace_table
 
 AS_OF = _dt.datetime(2026, 7, 1, tzinfo=_dt.timezone.utc)
 PAIR = ("glen_harrier", "silver_terrier")
@@ -59,7 +58,9 @@ def with_validation_split(ex: DataFrame, seed: int = config.SPLIT_SEED) -> DataF
 
 def written(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` as the table ``name`` in a new folder under the session's work folder."""
-    return replace_table(rows, f"{new_run_dir(rows.sparkSession, name)}/{name}")
+    path = f"{new_run_dir(rows.sparkSession, name)}/{name}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 # --------------------------------------------------------------- shared fits
@@ -71,9 +72,10 @@ def clear_fits() -> None:
     _FITS.clear()
 
 
-def _fit(spark, folder, variant: str, build) -> ClassifierSuite:
+def _fit(spark, folder, variant: str, build, tables=("image_vectors",)) -> ClassifierSuite:
+    """The suite fitted by ``build`` from ``tables``; fitted anew once one of them changes."""
     key = (spark.sparkContext.applicationId, folder, variant,
-           input_version(table(spark, folder, "image_vectors")))
+           *(input_version(table(spark, folder, name)) for name in tables))
     if key not in _FITS:
         _FITS[key] = build().fit()
     return _FITS[key]
@@ -375,7 +377,7 @@ def cat_vs_dog_classifier(spark, folder):
         coarse = (ex.join(F.broadcast(groups), "label")
                   .select("id", F.col("species").alias("label"), "features"))
         return ClassifierSuite(spark, with_split(coarse), kinds=("ovo",))
-    s = _fit(spark, folder, "species", build)
+    s = _fit(spark, folder, "species", build, ("image_vectors", "breed_groups"))
     m = s.metrics()
     b = s.best().select("task", F.col("model_number").alias("_best"))
     sides = s.sides_df.select("task", (F.col("n_train_a") + F.col("n_train_b")).alias("n_train"))
@@ -398,8 +400,9 @@ def grid_search_with_validation(spark, folder):
 
 
 def write_feature_files(spark, folder):
+    from pawline.sources.file_writer import write_files
     from pawline.sources.writers import feature_file_rows
-    return feature_file_rows(examples(spark, folder))
+    return write_files(feature_file_rows(examples(spark, folder)), new_run_dir(spark, "vector-files"))
 
 
 def merge_files_into_store(spark, folder):
@@ -414,33 +417,29 @@ def report_dict(df: DataFrame) -> dict:
 
 
 # --------------------------------------------------------------- streaming
-def _stream_out(spark, name):
-    return new_run_dir(spark, name)
-
-
 def stream_ingest_vectors(spark, folder):
     from pawline.streaming import ingest
-    return ingest.ingest_vectors(spark, folder, _stream_out(spark, "stream-vectors"))
+    return ingest.ingest_vectors(spark, folder, job_dir(spark, "stream-vectors", folder))
 
 
 def stream_ingest_feature_files(spark, folder):
     from pawline.streaming import ingest
-    return ingest.ingest_feature_files(spark, folder, _stream_out(spark, "stream-files"))
+    return ingest.ingest_feature_files(spark, folder, job_dir(spark, "stream-files", folder))
 
 
 def stream_class_counts(spark, folder):
     from pawline.streaming import ingest
-    return ingest.class_counts(spark, folder, _stream_out(spark, "stream-counts"))
+    return ingest.class_counts(spark, folder, job_dir(spark, "stream-counts", folder))
 
 
 def stream_daily_extractions(spark, folder):
     from pawline.streaming import ingest
-    return ingest.daily_extractions(spark, folder, _stream_out(spark, "stream-daily"))
+    return ingest.daily_extractions(spark, folder, job_dir(spark, "stream-daily", folder))
 
 
 def stream_classify_vectors(spark, folder):
     from pawline.streaming import ingest
-    return ingest.classify_vectors(spark, folder, _stream_out(spark, "stream-classify"),
+    return ingest.classify_vectors(spark, folder, job_dir(spark, "stream-classify", folder),
                                    standard_suite(spark, folder))
 
 

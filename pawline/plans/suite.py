@@ -76,6 +76,7 @@ class ClassifierSuite:
         self.key = uuid.uuid4().hex
         self._models_path = None
         self.result = None
+        self._sent = {}  # weights for `classify`, sent once for each mode
 
     # ------------------------------------------------------------------ plan
     def _plan(self):
@@ -388,9 +389,10 @@ class ClassifierSuite:
 
     def classify(self, rows: DataFrame, mode: str, best: DataFrame | None = None) -> DataFrame:
         """Lazy (id, label, predicted, value) for (id, label, features) rows."""
-        payload = self.multiclass_weights(mode, best)
-        bc = self.spark.sparkContext.broadcast(payload)
-        svm._LIVE_BROADCASTS[f"{self.key}-{mode}-{uuid.uuid4().hex[:6]}"] = bc
+        if best is None and mode not in self._sent:
+            self._sent[mode] = self.spark.sparkContext.broadcast(self.multiclass_weights(mode))
+        bc = (self._sent[mode] if best is None else
+              self.spark.sparkContext.broadcast(self.multiclass_weights(mode, best)))
         out = rows.select("id", "label", "features").mapInArrow(
             K.multiclass_kernel(bc, self.width, mode),
             "id string, label string, pred int, value double")

@@ -35,6 +35,12 @@ def new_run_dir(spark: SparkSession, prefix: str) -> str:
     return f"{work_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder under the work root that a job over one source always uses, so
+    that a call after a stop finds what is done."""
+    return f"{work_root(spark)}/{job}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -53,12 +59,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def input_version(df) -> str:
-    """A digest of the files that a DataFrame reads: names, sizes and times."""
+    """A digest of the files that a DataFrame reads: names, sizes and times.
+    Each folder is listed once, and its listing comes over as one text."""
+    spark = df.sparkSession
     found = hashlib.sha256()
-    for path in sorted(df.inputFiles()):
-        fs, jpath = _fs(df.sparkSession, path)
-        status = fs.getFileStatus(jpath)
-        found.update(f"{path}\0{status.getLen()}\0{status.getModificationTime()}\n".encode())
+    for folder in sorted({path.rpartition("/")[0] for path in df.inputFiles()}):
+        fs, jpath = _fs(spark, folder)
+        listed = spark.sparkContext._jvm.org.apache.commons.lang3.ArrayUtils.toString(fs.listStatus(jpath))
+        files = re.findall(r"path=(.*?); isDirectory=false; length=(\d+);.*?modification_time=(\d+)", listed)
+        found.update(repr(sorted(files)).encode())
     return found.hexdigest()[:16]
 
 
@@ -81,19 +90,22 @@ def remove_tree(spark: SparkSession, path: str) -> None:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small text file atomically: a temporary name, then rename."""
+    """Write one small text file under a temporary name, then put it in place of
+    an earlier one in a single step: a stop leaves the old file or the new one."""
     fs, jpath = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
+    sc = spark.sparkContext
+    jvm = sc._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}._tmp-{uuid.uuid4().hex[:8]}")
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    if not fs.rename(tmp, jpath):
-        raise RuntimeError(f"could not move {tmp} to {path}")
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    how = sc._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(tmp), fs.makeQualified(jpath), how)
 
 
 @contextlib.contextmanager

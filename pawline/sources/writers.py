@@ -1,10 +1,7 @@
-"""Sinks: vector files beside photos, the merged store, the JSON report."""
+"""What is written: vector files beside photos, the merged store, the JSON report."""
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +10,7 @@ from pawline.functions.names import base_name, label_from_name
 from pawline.functions.vectors import is_valid_vector
 from pawline.session import write_text_file
 from pawline.sources import feature_files as ff
+from pawline.sources.versioned import VersionedTable
 
 
 def feature_file_rows(examples: DataFrame) -> DataFrame:
@@ -25,26 +23,6 @@ def feature_file_rows(examples: DataFrame) -> DataFrame:
                            F.to_json("features").alias("content"))
 
 
-def _write_partition(root: str | None):
-    def fn(rows):
-        for r in rows:
-            path = r["path"] if root is None else os.path.join(root, r["path"].lstrip("/"))
-            os.makedirs(os.path.dirname(path), exist_ok=True)
-            tmp = f"{path}.{uuid.uuid4().hex[:8]}.tmp"
-            with open(tmp, "w", encoding="utf-8") as out:
-                out.write(r["content"])
-            os.replace(tmp, path)
-    return fn
-
-
-def write_feature_files(files: DataFrame, root: str | None = None) -> None:
-    """Write each (path, content) row as its own file, replacing an earlier
-    one.  Each file is written under a temporary name and renamed, so a
-    retried task never leaves a partial file.  Paths must lie on storage
-    every executor mounts (``root`` re-roots them, for example in tests)."""
-    files.select("path", "content").foreachPartition(_write_partition(root))
-
-
 def merge_candidates(store: DataFrame, files: DataFrame, width: int = config.WIDTH) -> DataFrame:
     """One row per photo name: the newest candidate among valid store rows
     and accepted vector files.  On equal times a store row beats a file,
@@ -70,49 +48,11 @@ def merge_candidates(store: DataFrame, files: DataFrame, width: int = config.WID
 
 
 def merge_into_table(spark: SparkSession, merged: DataFrame, table_path: str) -> DataFrame:
-    """Upsert ``merged`` rows into the Parquet table at ``table_path`` by
-    photo name; the newer row wins, so rerunning a merge changes nothing.
-
-    The new table is written beside the old one and then swapped in.
-    """
-    from pawline.session import path_exists
-    cols = ["photo_name", "source", "source_path", "time", "label", "features"]
-    rows = merged.select(*cols).withColumn("rank", F.when(F.col("source") == "store", 1)
-                                           .otherwise(0))
-    if path_exists(spark, table_path):
-        old = spark.read.parquet(table_path).select(*cols).withColumn(
-            "rank", F.when(F.col("source") == "store", 1).otherwise(0))
-        rows = old.unionByName(rows)
-    out = (rows.groupBy("photo_name")
-           .agg(F.max_by(F.struct(*cols[1:]), F.struct("time", "rank", "source_path")).alias("w"))
-           .select("photo_name", *[F.col(f"w.{c}").alias(c) for c in cols[1:]]))
-    return replace_table(out, table_path)
-
-
-def replace_table(rows: DataFrame, table_path: str) -> DataFrame:
-    """Write ``rows``, which may come from the table itself, as the Parquet table
-    at ``table_path`` in place of an earlier one, and read them back."""
-    spark = rows.sparkSession
-    staging = f"{table_path}.staging-{uuid.uuid4().hex[:8]}"
-    rows.write.parquet(staging)
-    swap_in(spark, staging, table_path)
-    return spark.read.schema(rows.schema).parquet(table_path)
-
-
-def swap_in(spark: SparkSession, staging: str, target: str) -> None:
-    """Replace ``target`` by the folder ``staging`` (both made by this library).
-    The old table is moved aside and deleted last, so its rows are never lost."""
-    from pawline.session import _fs, remove_tree
-    fs, src = _fs(spark, staging)
-    _, dst = _fs(spark, target)
-    before = f"{staging}.before"
-    _, old = _fs(spark, before)
-    if fs.exists(dst) and not fs.rename(dst, old):
-        raise RuntimeError(f"could not move {target} to {before}")
-    if not fs.rename(src, dst):
-        fs.rename(old, dst)
-        raise RuntimeError(f"could not move {staging} to {target}")
-    remove_tree(spark, before)
+    """Upsert ``merged`` rows into the versioned table at ``table_path`` by
+    photo name; the newer row wins, so rerunning a merge changes nothing."""
+    table = VersionedTable(spark, table_path, ["photo_name"], ["time", "rank", "source_path"])
+    table.merge(merged.withColumn("rank", F.when(F.col("source") == "store", 1).otherwise(0)))
+    return table.current().select(*merged.columns)
 
 
 def write_report(spark: SparkSession, report: DataFrame, path: str) -> str:

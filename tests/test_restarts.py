@@ -6,9 +6,12 @@ import datetime as dt
 import os
 
 from pawline.functions.vectors import parse_vector_text
-from pawline.session import input_version
-from pawline.sources.writers import merge_into_table, replace_table
-from pawline.streaming.ingest import VersionedTable, class_counts, daily_extractions, ingest_vectors
+from pawline.operators.selection import Grid
+from pawline.plans import jobs, queries
+from pawline.session import input_version, write_text_file
+from pawline.sources.versioned import VersionedTable
+from pawline.sources.writers import merge_into_table
+from pawline.streaming.ingest import class_counts, daily_extractions, ingest_vectors
 
 SCHEMA = "image_path string, extracted_at timestamp, written_at timestamp, features array<float>"
 
@@ -61,11 +64,56 @@ def test_merging_twice_changes_nothing(spark, tmp_dir):
     assert os.listdir(tmp_dir) == ["store"]
 
 
-def test_a_table_is_replaced_by_rows_made_from_it(spark, tmp_dir):
-    path = f"{tmp_dir}/numbers"
-    table = replace_table(spark.range(10), path)
-    assert replace_table(table.where("id > 6"), path).count() == 3
-    assert spark.read.parquet(path).count() == 3 and os.listdir(tmp_dir) == ["numbers"]
+def test_a_merge_after_a_stop_keeps_what_was_there(spark, tmp_dir):
+    def rows(name):
+        return spark.createDataFrame([(name, "file", "/p", dt.datetime(2026, 1, 1), "a", [1.0])],
+                                     "photo_name string, source string, source_path string, time timestamp, "
+                                     "label string, features array<double>")
+    merge_into_table(spark, rows("a_1.jpg"), f"{tmp_dir}/store")
+    os.makedirs(f"{tmp_dir}/store/v1")  # as a stop during the next merge leaves it
+    assert {r.photo_name for r in merge_into_table(spark, rows("b_1.jpg"), f"{tmp_dir}/store").collect()} == {
+        "a_1.jpg", "b_1.jpg"}
+
+
+def test_old_versions_go_once_two_newer_ones_are_written(spark, tmp_dir):
+    table = VersionedTable(spark, tmp_dir, ["k"], ["t"])
+    for t in range(4):
+        table.merge(spark.createDataFrame([("a", t)], "k string, t int"))
+    assert sorted(os.listdir(tmp_dir)) == ["v2", "v3"]
+    assert [r.t for r in table.current().collect()] == [3]
+
+
+def test_a_text_file_is_replaced_in_one_step(spark, tmp_dir):
+    for text in ("one", "two ö"):
+        write_text_file(spark, f"{tmp_dir}/report.json", text)
+        with open(f"{tmp_dir}/report.json", encoding="utf-8") as file:
+            assert file.read() == text
+    assert [n for n in os.listdir(tmp_dir) if not n.startswith(".")] == ["report.json"]
+
+
+def _breeds(spark, folder, species):
+    """Two classes whose vectors point in different directions."""
+    at = dt.datetime(2026, 5, 1)
+    rows = [(f"/d/{b}_{i}.jpg", at, at, [3.0 * (b == "a"), 3.0 * (b == "b"), 0.1 * i] + [0.0] * 4093)
+            for b in "ab" for i in range(20)]
+    spark.createDataFrame(rows, SCHEMA).write.mode("ignore").parquet(f"{folder}/image_vectors.parquet")
+    spark.createDataFrame(list(species.items()), "breed string, species string").write.mode("overwrite").parquet(
+        f"{folder}/breed_groups.parquet")
+
+
+def test_another_grid_gives_other_rows(spark, tmp_dir):
+    _breeds(spark, tmp_dir, {})
+    for n in (1, 2, 1):
+        rows = jobs.classify_vector_store(spark, f"{tmp_dir}/image_vectors.parquet", f"{tmp_dir}/out", Grid((n,)))
+        assert {r.num_iter for r in rows.collect()} == {n}
+
+
+def test_changed_species_are_learned_anew(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(queries, "ClassifierSuite", lambda s, e, **kw: jobs.ClassifierSuite(s, e, Grid((1, 2)), **kw))
+    _breeds(spark, tmp_dir, {"a": "cat", "b": "dog"})
+    assert queries.cat_vs_dog_classifier(spark, tmp_dir).count() == 2
+    _breeds(spark, tmp_dir, {"a": "cat", "b": "cat"})
+    assert queries.cat_vs_dog_classifier(spark, tmp_dir).count() == 0
 
 
 def test_changed_files_are_another_input(spark, tmp_dir):
