@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pawline.llm.wrappers import folded, main_texts, merged, parse
+import random
+import time
+
+import pytest
+
+from pawline.llm.wrappers import main_text, main_texts, wrappers
 
 SCHEMA = "page_id long, url string, html string, text int, host int"
 FRAME = """<!DOCTYPE html><html><head><title>No {0}</title><style>p{{margin:0}}</style></head><body class=page>
@@ -13,18 +18,23 @@ ARTICLE = "<article><h1>Title {0}</h1><p>A &amp; <b>b</b>old\n  <i>{0}</i>.<p>Ne
 PLAIN = "<div class=x><div class=post{2}><h2>Head {0}</h2><div>Long text of number {0}</div>{1}</div><p>Follow us</p></div>"
 
 
-def _shape(node):
-    return node[0] + node[1].replace("1", "") + (f"({' '.join(map(_shape, node[2]))})" if node[2] else "")
+def test_alignment_finds_repeated_and_optional_elements_and_slots(spark):
+    pages = ["<ul><li>a</li><li>b</li></ul><p>x", "<ul><li>a</li></ul><table></table><p>x", "<ul><li>c</ul><p>x"]
+    rows = wrappers(spark.createDataFrame([("h", p) for p in pages], "host string, html string").repartition(3)).collect()
+    assert {r.label: (r.pages, r.repeated, r.same) for r in rows} == {
+        "": (3, False, False), "ul": (3, False, False), "li": (3, True, False), "table": (1, False, False),
+        "p": (3, False, True)}
+    parents = {r.element: r.label for r in rows}
+    assert {r.label: parents[r.parent] for r in rows if r.label} == {"ul": "", "li": "ul", "table": "", "p": ""}
 
 
-def test_alignment_finds_repeated_and_optional_groups_and_slots():
-    pages = ["<ul><li>a</li><li>b</li></ul><p>x", "<ul><li>a</li></ul><table></table><p>y",
-             "<h2>q</h2><p>1</p><h2>r</h2><p>2</p>"]
-    trees = [folded(parse(p)[0]) for p in pages]
-    both = merged(trees[0], trees[1])
-    assert _shape(both) == "(ul(li+(#)) table? p(#))"
-    assert both[2][2][2][0][3] is None and both[2][0][2][0][2][0][3] is None
-    assert _shape(trees[2]) == "((h2,p)+(h2(#) p(#)))"
+def test_a_wrapper_settles_as_pages_are_added(spark):
+    def size(n):
+        chance = random.Random(6)
+        pages = [("h", "".join(f"<{t}>{i}</{t}>" for t in chance.choices(("p", "h2", "ul", "table", "pre"), k=200)))
+                 for i in range(n)]
+        return wrappers(spark.createDataFrame(pages, "host string, html string")).count()
+    assert size(5) == size(50) == 6
 
 
 def test_main_text(spark):
@@ -90,5 +100,37 @@ def test_texts_that_occur_once_or_in_every_article_are_kept(spark):
         "Only headline\nOne\nTwo"]
 
 
+@pytest.mark.parametrize("page", [
+    "<div class=story><h1>Title {0}</h1><p>The story {0}.</p></div>"
+    "<article class=card><a href=/1>Another story of that day</a></article><article class=card><a href=/2>More</a></article>",
+    "<article><h1>Title {0}</h1><p>The story {0}.</p><article class=comment><p>I have much to say on {0}.</p></article></article>",
+    "<article><h1>Title {0}</h1><div class=ad-slot>Buy {0}!</div><p>The story {0}.</p><div class='inline-ad'>Now!</div></article>",
+    "<div class=main-nav>Home</div><div><h1>Title {0}</h1><p>The story {0}.</p></div><div class=site-footer>Imprint</div>",
+    "<article><h1>Title {0}</h1><svg class=i /><p>The story {0}.</p></article>",
+    "<svg><text>x</text></svg><article><h1>Title {0}<select><option>1</select></h1><noscript>No</noscript><p>The story {0}.",
+])
+def test_what_surrounds_the_article_goes(spark, page):
+    for n in (1, 4):
+        assert _texts(spark, [("https://h.example", page.format(i)) for i in range(n)]) == [
+            f"Title {i}\nThe story {i}." for i in range(n)]
+
+
+def test_the_wrapper_tells_the_frame_from_the_article(spark):
+    frame = "<div class=x><p>{1}</p></div><div class=y><h2>Title {0}</h2><p>News {0}.</p></div>"
+    pages = [frame.format(i, "We write about all that happens here, every day. " * 3) for i in range(5)]
+    assert _texts(spark, [("https://i.example/", p) for p in pages]) == [f"Title {i}\nNews {i}." for i in range(5)]
+    assert all("every day" in main_text(p) for p in pages)  # a page alone does not tell
+
+
+def test_deep_and_broken_pages_take_little_time():
+    pages = {"<div>" * 5000 + "deep" + "</div>" * 5000: "deep", "<div " * 200_000: None, "<i>a " * 200_000: None,
+             "".join(f"<div class=ad><p>{i}" for i in range(20_000)): None, "<svg>" * 200_000 + "end": "end",
+             "<a '\">" * 150_000: None, "<!x" * 300_000: None, "<" * 1_000_000: "<" * 1_000_000}
+    for page, text in pages.items():
+        began = time.process_time()
+        found = main_text(page)
+        assert time.process_time() - began < 20 and (text is None or found == text)
+
+
 def test_empty_table(spark):
     assert main_texts(spark.createDataFrame([], SCHEMA)).collect() == []
