@@ -43,3 +43,27 @@ def formatted_pairs(turns: DataFrame, pair_col: str = "pair_id", template: tuple
 def _filled(template: str) -> Column:
     before, _, after = template.partition("{role}")
     return F.concat(F.lit(before), "role", F.lit(after)) if "{role}" in template else F.lit(template)
+
+
+def parted_pairs(pairs: DataFrame, pair_col: str = "pair_id") -> DataFrame:
+    """Pairs of whole conversations as `prompt`, the turns both share, and two continuations.
+
+    `chosen` and `rejected` hold turns as (role, content). `parts_at` is the first
+    position where they differ; both must go on there with an answer of the
+    assistant. Pairs that do not, such as equal ones and those with different
+    questions, are left out, and so are those that lack a side, a turn, a role or a
+    content. Rows with the same pair count once.
+    """
+    def whole(side: str) -> Column:
+        return F.forall(side, lambda t: t.isNotNull() & t["role"].isNotNull() & t["content"].isNotNull())
+
+    def answered(side: str) -> Column:
+        return F.get(side, F.col("parts_at"))["role"] == "assistant"
+
+    same = F.zip_with("chosen", "rejected", lambda a, b: a.eqNullSafe(b))
+    rows = (pairs.dropDuplicates([pair_col]).where(whole("chosen") & whole("rejected"))
+            .withColumn("parts_at", (F.array_position(same, F.lit(False)) - 1).cast("int"))
+            .where((F.col("parts_at") >= 0) & answered("chosen") & answered("rejected")))
+    rest = F.col("parts_at") + 1
+    return rows.select(pair_col, "parts_at", F.slice("chosen", 1, F.col("parts_at")).alias("prompt"),
+                       *(F.slice(side, rest, F.size(side)).alias(side) for side in ("chosen", "rejected")))

@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawline.llm import (decision_lists, exact_dedup, language_id, matrices, mixing, packing, pseudonyms, simhash,
-                         vector_copies, wrappers)
+from pawline.llm import (decision_lists, exact_dedup, language_id, matrices, mixing, packing, preferences,
+                         pseudonyms, simhash, vector_copies, wrappers)
 
 SEQUENCE = 2048
 
@@ -75,10 +75,27 @@ def pack_matrices(spark: SparkSession, folder: str) -> DataFrame:
                                 length=SEQUENCE)
 
 
+def _secret_key() -> str:
+    """The key of pseudonyms; whoever knows it can work them out."""
+    if not os.environ.get("PSEUDONYM_KEY"):
+        raise RuntimeError("set PSEUDONYM_KEY to a secret")
+    return os.environ["PSEUDONYM_KEY"]
+
+
+def pseudonymise_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with pseudonyms for personal values, dates and secrets among them."""
+    return pseudonyms.pseudonymised(_table(spark, folder, "documents"), _secret_key())
+
+
 def replace_personal_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text with pseudonyms for personal values. Set PSEUDONYM_KEY
-    to a secret: without one, anybody can work the pseudonyms out."""
-    return pseudonyms.pseudonymised(_table(spark, folder, "documents"), os.environ.get("PSEUDONYM_KEY", "not secret"))
+    """Every document's text with pseudonyms for what names or reaches a person."""
+    return pseudonyms.pseudonymised(_table(spark, folder, "documents"), _secret_key(),
+                                    kinds=("email", "card", "ip", "ssn", "phone"))
+
+
+def format_preferences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable preference pair as the turns both sides share and the two continuations."""
+    return preferences.parted_pairs(_table(spark, folder, "preference_pairs"))
 
 
 def link_near_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pawline.llm.preferences import formatted_pairs
+from pawline.llm.preferences import formatted_pairs, parted_pairs
 
 SCHEMA = "pair_id long, chosen boolean, turn int, role string, text string, part string, pair int"
 
@@ -39,3 +39,15 @@ def test_odd_pairs(spark):
     assert {k: len(v) for k, v in got.items()} == {(1, "prompt"): 2, (2, "chosen"): 2, (None, "prompt"): 1,
                                                    (None, "chosen"): 1, (None, "rejected"): 1, (3, "prompt"): 1, (3, "chosen"): 1}
     assert formatted_pairs(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_pairs_are_parted_where_two_answers_differ(spark):
+    ask, yes, no = ("user", "Shall I?"), ("assistant", "Yes"), ("assistant", "yes")
+    pairs = {1: ([ask, yes, ask, no], [ask, yes, ask, yes, ask]), 2: ([yes], [no]), 3: ([ask, yes], [ask, yes]),
+             4: ([ask, yes], [ask]), 5: ([ask, yes], [("user", "Shall I? "), no]), 6: (None, [yes]), 7: ([], []),
+             8: ([ask, yes, None], [ask, no]), 9: ([ask, yes], [ask, ("assistant", None)]), 10: ([ask, yes], [ask, ask])}
+    turn = "array<struct<role: string, content: string>>"
+    rows = [(k, *v, "x", 7) for k, v in pairs.items()]
+    df = spark.createDataFrame(rows + rows[:2], f"pair_id long, chosen {turn}, rejected {turn}, prompt string, parts_at int")
+    got = {r.pair_id: (r.parts_at, *([tuple(t) for t in side] for side in r[2:])) for r in parted_pairs(df).collect()}
+    assert got == {1: (3, [ask, yes, ask], [no], [yes, ask]), 2: (0, [], [yes], [no])}

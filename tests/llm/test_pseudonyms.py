@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from pawline.llm.pseudonyms import permuted, pseudonymised
@@ -19,7 +20,7 @@ def _luhn(number):
 
 def _texts(spark, texts, key="key"):
     docs = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], SCHEMA)
-    return [(r.text, r.n_found) for r in pseudonymised(docs, key).orderBy("doc_id").collect()]
+    return [(r.text, sum(r[2:])) for r in pseudonymised(docs, key).orderBy("doc_id").collect()]
 
 
 def test_every_kind_keeps_its_format(spark):
@@ -39,6 +40,33 @@ def test_every_kind_keeps_its_format(spark):
     assert [t for t, _ in _texts(spark, [f"see {v}, or {v}." for v in values], "other")] != got
 
 
+def test_national_numbers_and_dates_are_replaced_by_valid_ones(spark):
+    values = ["123-45-6789", "(555) 123-4567", "555.123.4567", "31.12.1980", "12/31/1980", "31/12/1980"]
+    made = [t for t, _ in _texts(spark, values)]
+    assert all(a != b for a, b in zip(made, values))
+    shapes = [r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", r"\(\d{3}\) \d{3}-\d{4}", r"\d{3}\.\d{3}\.\d{4}"]
+    assert all(re.fullmatch(p, t) for p, t in zip(shapes, made))
+    assert len({datetime.datetime.strptime(t, f) for t, f in zip(made[3:], ("%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y"))}) == 1
+
+
+def test_earlier_kinds_win_and_only_replaced_values_count(spark):
+    kinds = ("email", "card", "ip", "ssn", "phone")
+    texts = {"+378282246310005": "card", "+49 378282246310005": "card", "+371449635398432": "phone", "+123-45-6789": "ssn",
+             "+49 (0)30 1234567": "phone", "4111 1111 1111 1111 123": "card", "a+1@b-c.de.": "email", "+192.168.100.200": "ip",
+             "x4111111111111111": None, "4111111111111112": None, "000-45-6789": None, "1985-02-28": None, "5551234567": None,
+             "x@y": None, "+1234567": None}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for r in pseudonymised(docs, "k", kinds=kinds).collect():
+        before, kind = list(texts.items())[r.doc_id]
+        assert {k for k in kinds if r[f"n_{k}"]} == ({kind} if kind else set()), before
+        assert (r.text != before) == bool(kind) and len(r.text) >= len(before) - 8
+
+
+def test_a_very_long_host_is_no_trouble(spark):
+    host = "b." * 50_000
+    assert _texts(spark, [f"a@{host}c1", f"jane@{host}com"])[0] == (f"a@{host}c1", 0)
+
+
 def test_different_values_stay_apart(spark):
     dates = spark.range(73049).select("id", F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int"))
                                       .cast("string").alias("text"))
@@ -56,3 +84,5 @@ def test_what_is_no_personal_value_stays(spark):
     assert [t for t, _ in got] == texts
     assert got[1][1] == 0
     assert pseudonymised(spark.createDataFrame([], SCHEMA), "k").collect() == []
+    with pytest.raises(ValueError):
+        pseudonymised(spark.createDataFrame([], SCHEMA), "")
