@@ -72,7 +72,7 @@ def clear_fits() -> None:
     _FITS.clear()
 
 
-def _fit(spark, folder, variant: str, build, tables=("image_vectors",)) -> ClassifierSuite:
+def fitted(spark, folder, variant: str, build, tables=("image_vectors",)) -> ClassifierSuite:
     """The suite fitted by ``build`` from ``tables``; fitted anew once one of them changes."""
     key = (spark.sparkContext.applicationId, folder, variant,
            *(input_version(table(spark, folder, name)) for name in tables))
@@ -83,7 +83,7 @@ def _fit(spark, folder, variant: str, build, tables=("image_vectors",)) -> Class
 
 def standard_suite(spark, folder) -> ClassifierSuite:
     """Both task families over the store's examples, hash split 80/20."""
-    return _fit(spark, folder, "standard",
+    return fitted(spark, folder, "standard",
                 lambda: ClassifierSuite(spark, with_split(examples(spark, folder))))
 
 
@@ -356,7 +356,7 @@ def learning_curve(spark, folder, train_sizes=(10, 25, 50, 100), test_from: int
                  .when(F.col("class_rank") > test_from, F.lit("test"))
                  .otherwise(F.lit("unused")))
         ex = ranked.withColumn("split", split).drop("class_rank")
-        s = _fit(spark, folder, f"curve-{m}-{test_from}", lambda ex=ex: ClassifierSuite(spark, ex))
+        s = fitted(spark, folder, f"curve-{m}-{test_from}", lambda ex=ex: ClassifierSuite(spark, ex))
         rows = s.suite_rows().select(F.lit(m).cast("int").alias("train_size"), "task", "n_train",
                                      "n_test", "accuracy", "num_iter")
         out = rows if out is None else out.unionByName(rows)
@@ -377,7 +377,7 @@ def cat_vs_dog_classifier(spark, folder):
         coarse = (ex.join(F.broadcast(groups), "label")
                   .select("id", F.col("species").alias("label"), "features"))
         return ClassifierSuite(spark, with_split(coarse), kinds=("ovo",))
-    s = _fit(spark, folder, "species", build, ("image_vectors", "breed_groups"))
+    s = fitted(spark, folder, "species", build, ("image_vectors", "breed_groups"))
     m = s.metrics()
     b = s.best().select("task", F.col("model_number").alias("_best"))
     sides = s.sides_df.select("task", (F.col("n_train_a") + F.col("n_train_b")).alias("n_train"))
@@ -390,7 +390,7 @@ def cat_vs_dog_classifier(spark, folder):
 def grid_search_with_validation(spark, folder):
     def build():
         return ClassifierSuite(spark, with_validation_split(examples(spark, folder)))
-    s = _fit(spark, folder, "validation", build)
+    s = fitted(spark, folder, "validation", build)
     val = s.evaluate("validation")
     best = s.best(val)
     test = s.evaluate("test").select("task", "model_number", F.col("accuracy").alias("test_accuracy"))
