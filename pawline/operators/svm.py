@@ -38,6 +38,8 @@ from pawline.session import remove_tree, scoped_conf
 
 # A block holds about this many bytes of float64 features.
 BLOCK_BYTES = 4 << 20
+# A partition of blocks holds about this many bytes of features, before they are compressed.
+PARTITION_BYTES = 64 << 20
 # Bytes of weights that are trained and broadcast together.
 RUN_BYTES = 16 << 20
 # Such sets of runs trained at once: while one sums, others use the cores.
@@ -83,14 +85,16 @@ def rows_per_block(width: int) -> int:
     return max(1, BLOCK_BYTES // (8 * width))
 
 
-def pack(rows: DataFrame, width: int) -> DataFrame:
-    """(id, grp, features) rows to dense blocks, partition by partition.
+def pack(rows: DataFrame, width: int, n_rows: int) -> DataFrame:
+    """(id, grp, features) rows to dense blocks, partition by partition: as many
+    partitions as the volume of the ``n_rows`` rows calls for, since each one
+    sends gradients of its own in every pass.
 
     Rows are clustered by group: a block mostly holds one group, so kernels
     gather its weights once, and a partition holds few.  Ranges are cut by a
     hash of the id too, so a large group is spread over many partitions.
     """
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = -(-max(n_rows, 1) * 8 * width // PARTITION_BYTES)
     salt = F.xxhash64("id")
     return rows.select("id", "grp", "features").repartitionByRange(parts, "grp", salt).sortWithinPartitions(
         "grp").mapInArrow(
@@ -102,9 +106,9 @@ class PersistedBlocks:
     cached.  Lineage is cut at the written table, so a lost executor
     recomputes its cached blocks from storage, not from the source scan."""
 
-    def __init__(self, spark: SparkSession, rows: DataFrame, width: int, path: str):
+    def __init__(self, spark: SparkSession, rows: DataFrame, width: int, path: str, n_rows: int):
         self.spark, self.path, self.width = spark, path, width
-        pack(rows, width).write.mode("overwrite").parquet(path)
+        pack(rows, width, n_rows).write.mode("overwrite").parquet(path)
         self.df = spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
 
     def release(self) -> None:

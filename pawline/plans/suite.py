@@ -94,6 +94,7 @@ class ClassifierSuite:
         if self.fit_split != "train":
             fa, fb = _SPLIT_SIDES[self.fit_split]
             side = side.withColumn("n_train_a", F.col(fa)).withColumn("n_train_b", F.col(fb))
+        self.n_fit = counts.agg(F.sum(f"n_{self.fit_split}")).first()[0] or 0
         rows = tk.label_sides(side).select(*SIDES_SCHEMA.names).orderBy("task").collect()
         self.tasks = [_Task(i, r["task"], r["kind"], r["class_a"], r["class_b"], r["label_0"],
                             r["label_1"], bool(r["trainable"]), r.asDict())
@@ -162,7 +163,7 @@ class ClassifierSuite:
         self._plan()
         if self.plan.n_runs:
             blocks = svm.PersistedBlocks(self.spark, self.rows(self.fit_split), self.width,
-                                         f"{self.run_dir}/train_blocks")
+                                         f"{self.run_dir}/train_blocks", self.n_fit)
             try:
                 state = f"{self.run_dir}/train_state" if self.resumable else None
                 self.result = svm.train(self.spark, blocks, self.plan, self.iter_list, self.width,

@@ -7,6 +7,7 @@ import hashlib
 import re
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -62,12 +63,15 @@ def input_version(df) -> str:
     """A digest of the files that a DataFrame reads: names, sizes and times.
     Each folder is listed once, and its listing comes over as one text."""
     spark = df.sparkSession
-    found = hashlib.sha256()
-    for folder in sorted({path.rpartition("/")[0] for path in df.inputFiles()}):
+    found, folders = hashlib.sha256(), {}
+    for path in df.inputFiles():
+        folder, _, name = path.rpartition("/")
+        folders.setdefault(folder, set()).add(unquote(name))
+    for folder, names in sorted(folders.items()):
         fs, jpath = _fs(spark, folder)
         listed = spark.sparkContext._jvm.org.apache.commons.lang3.ArrayUtils.toString(fs.listStatus(jpath))
-        files = re.findall(r"path=(.*?); isDirectory=false; length=(\d+);.*?modification_time=(\d+)", listed)
-        found.update(repr(sorted(files)).encode())
+        files = re.findall(r"path=([^;]*); isDirectory=false; length=(\d+);.*?modification_time=(\d+)", listed)
+        found.update(repr(sorted(f for f in files if f[0].rpartition("/")[2] in names)).encode())
     return found.hexdigest()[:16]
 
 
