@@ -8,6 +8,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from pawline.llm import exact_dedup
 from pawline.llm.cuckoo import CuckooFilter
 from pawline.llm.exact_dedup import DigestIndex, drop_exact_copies, exact_groups, summaries, text_digest
 
@@ -34,7 +35,7 @@ def test_groups_match_a_direct_grouping(spark):
 
 
 def test_one_row_of_each_text_stays_with_its_columns(spark):
-    docs = spark.createDataFrame([(*r, "x", "y") for r in ROWS + ROWS[:4]], SCHEMA)
+    docs = spark.createDataFrame([(*r, "x", "y") for r in ROWS + ROWS[:4]], SCHEMA).withColumn("_row_key", F.lit(1))
     left = drop_exact_copies(docs)
     assert left.columns == docs.columns
     assert sorted((r.doc_id is None, r.doc_id) for r in left.collect()) == [
@@ -61,6 +62,27 @@ def test_index_takes_batches_and_withdrawals(spark):
     assert (big, 1) in {(r.keep_id, r.group_size) for r in index.groups().collect()}
 
 
+def test_only_buckets_with_a_hit_are_read_and_buckets_split(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BUCKET_ROWS", 20)
+
+    def summed(numbers):
+        docs = spark.createDataFrame([(i, f"text {i}") for i in numbers], "doc_id long, text string")
+        return summaries(docs.select("doc_id", text_digest("text").alias("digest"), F.length("text").alias("chars")))
+
+    index = DigestIndex.empty(spark, "bigint", 200).insert(summed(range(200)))
+    assert (index.buckets, index.buckets_read) == (10, 0)
+    index = index.insert(summed([7, *range(200, 210)]))
+    assert (index.buckets, index.buckets_read) == (10, 1)
+    index = index.insert(summed(range(1000, 1300)))
+    assert index.buckets == 26 and index.buckets_read <= 1  # a filter may err
+    withdrawn = spark.createDataFrame([(f"text {i}",) for i in range(0, 1300, 2)], "text string")
+    index = index.delete(withdrawn.select(text_digest("text").alias("digest")))
+    left = {i: 1 + (i == 7) for i in (*range(210), *range(1000, 1300)) if i % 2}
+    assert {r.keep_id: r.group_size for r in index.groups().collect()} == left
+    index = index.insert(summed([8, 9]))
+    assert {r.keep_id: r.group_size for r in index.groups().collect()} == left | {8: 1, 9: 2}
+
+
 def test_cuckoo_filter_finds_all_members_and_forgets_deleted_ones():
     digests = [hashlib.sha256(str(i).encode()).digest() for i in range(20_000)]
     table = CuckooFilter.of(digests[:10_000])
