@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pawline.functions.hashing import split_bucket
 from pawline.operators import profile as prof
 from pawline.operators import splits as sp
 from pawline.operators import tasks as tk
+from pawline.plans.nested import NestedSuites
 from pawline.plans.suite import ClassifierSuite
 from pawline.session import input_version, job_dir, new_run_dir, ship_package
 from pawline.sources import feature_files as ff
@@ -56,11 +58,17 @@ def with_validation_split(ex: DataFrame, seed: int = config.SPLIT_SEED) -> DataF
                          .otherwise(F.lit("test")))
 
 
-def written(rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` as the table ``name`` in a new folder under the session's work folder."""
+def written(rows: DataFrame, name: str, *parts: str) -> DataFrame:
+    """``rows`` as the table ``name``, partitioned by ``parts``, in a new folder under the session's work folder."""
     path = f"{new_run_dir(rows.sparkSession, name)}/{name}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.partitionBy(*parts).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+def suite_of(examples: DataFrame, **options) -> ClassifierSuite:
+    """A suite over ``examples``, written once: a suite reads them for its counts, its
+    training and every scoring, mostly without the features or for one split."""
+    return ClassifierSuite(examples.sparkSession, written(examples, "examples", "split"), **options)
 
 
 # --------------------------------------------------------------- shared fits
@@ -72,8 +80,8 @@ def clear_fits() -> None:
     _FITS.clear()
 
 
-def fitted(spark, folder, variant: str, build, tables=("image_vectors",)) -> ClassifierSuite:
-    """The suite fitted by ``build`` from ``tables``; fitted anew once one of them changes."""
+def fitted(spark, folder, variant: str, build, tables=("image_vectors",)):
+    """The suite, or suites, fitted by ``build`` from ``tables``; fitted anew once one of them changes."""
     key = (spark.sparkContext.applicationId, folder, variant,
            *(input_version(table(spark, folder, name)) for name in tables))
     if key not in _FITS:
@@ -84,7 +92,7 @@ def fitted(spark, folder, variant: str, build, tables=("image_vectors",)) -> Cla
 def standard_suite(spark, folder) -> ClassifierSuite:
     """Both task families over the store's examples, hash split 80/20."""
     return fitted(spark, folder, "standard",
-                lambda: ClassifierSuite(spark, with_split(examples(spark, folder))))
+                lambda: suite_of(with_split(examples(spark, folder))))
 
 
 # ------------------------------------------------------------ vector files
@@ -349,18 +357,11 @@ def split_first_n(spark, folder, n: int = 100) -> DataFrame:
 
 
 def learning_curve(spark, folder, train_sizes=(10, 25, 50, 100), test_from: int = 100):
-    ranked = split_first_n(spark, folder, test_from)
-    out = None
-    for m in train_sizes:
-        split = (F.when(F.col("class_rank") <= m, F.lit("train"))
-                 .when(F.col("class_rank") > test_from, F.lit("test"))
-                 .otherwise(F.lit("unused")))
-        ex = ranked.withColumn("split", split).drop("class_rank")
-        s = fitted(spark, folder, f"curve-{m}-{test_from}", lambda ex=ex: ClassifierSuite(spark, ex))
-        rows = s.suite_rows().select(F.lit(m).cast("int").alias("train_size"), "task", "n_train",
-                                     "n_test", "accuracy", "num_iter")
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    curve = fitted(spark, folder, f"curve-{train_sizes}-{test_from}", lambda: NestedSuites(
+        spark, written(split_first_n(spark, folder, test_from), "ranked-examples"), train_sizes, test_from))
+    return reduce(DataFrame.unionByName, (
+        suite.suite_rows().select(F.lit(size).alias("train_size"), "task", "n_train", "n_test", "accuracy", "num_iter")
+        for size, suite in curve.suites.items()))
 
 
 def coarse_labels(spark, folder):
@@ -376,7 +377,7 @@ def cat_vs_dog_classifier(spark, folder):
                                                             "species")
         coarse = (ex.join(F.broadcast(groups), "label")
                   .select("id", F.col("species").alias("label"), "features"))
-        return ClassifierSuite(spark, with_split(coarse), kinds=("ovo",))
+        return suite_of(with_split(coarse), kinds=("ovo",))
     s = fitted(spark, folder, "species", build, ("image_vectors", "breed_groups"))
     m = s.metrics()
     b = s.best().select("task", F.col("model_number").alias("_best"))
@@ -389,7 +390,7 @@ def cat_vs_dog_classifier(spark, folder):
 
 def grid_search_with_validation(spark, folder):
     def build():
-        return ClassifierSuite(spark, with_validation_split(examples(spark, folder)))
+        return suite_of(with_validation_split(examples(spark, folder)))
     s = fitted(spark, folder, "validation", build)
     val = s.evaluate("validation")
     best = s.best(val)

@@ -79,7 +79,8 @@ class ClassifierSuite:
         self._sent = {}  # weights for `classify`, sent once for each mode
 
     # ------------------------------------------------------------------ plan
-    def _plan(self):
+    def make_plan(self) -> None:
+        """Derive the tasks and the runs to train from per-class counts."""
         spark = self.spark
         split = self.examples.select("id", "label", "split")
         labels = [r["label"] for r in tk.distinct_classes(split).orderBy("class_rank").collect()]
@@ -160,7 +161,7 @@ class ClassifierSuite:
     # ----------------------------------------------------------------- train
     def fit(self) -> "ClassifierSuite":
         single_threaded_workers(self.spark)
-        self._plan()
+        self.make_plan()
         if self.plan.n_runs:
             blocks = svm.PersistedBlocks(self.spark, self.rows(self.fit_split), self.width,
                                          f"{self.run_dir}/train_blocks", self.n_fit)

@@ -10,6 +10,7 @@ import pytest
 
 from pawline.operators import svm
 from pawline.operators.selection import Grid
+from pawline.plans.nested import NestedSuites
 from pawline.plans.suite import ClassifierSuite
 
 W = 6
@@ -146,3 +147,27 @@ def test_untrainable_and_empty_test_tasks(spark):
     assert best["p_vs._r"]["n_test"] == 0 and best["p_vs._r"]["accuracy"] is None
     # q against the rest: the all-zero vector has margin 0 and gets index 0.
     assert best["q_vs._All"]["accuracy"] is None
+
+
+def test_nested_training_sets_give_the_weights_of_separate_trainings(spark):
+    chance = np.random.default_rng(5)
+    # Class c has too few rows for the larger sets, and d none to test.
+    rows = [(f"{label}{rank}", label, rank, [float(v) for v in chance.random(W) + (np.arange(W) == k)])
+            for k, (label, n) in enumerate({"a": 14, "b": 12, "c": 3, "d": 10}.items()) for rank in range(1, n + 1)]
+    ranked = spark.createDataFrame(rows, "id string, label string, class_rank long, features array<double>")
+    grid = Grid((3, 30), (1.0,), (0.01,))
+    nested = NestedSuites(spark, ranked, (8, 2, 5), 10, grid, W).fit()
+    assert list(nested.suites) == [2, 5, 8]
+    for size, suite in nested.suites.items():
+        alone = ClassifierSuite(spark, ranked.selectExpr(
+            "id", "label", f"CASE WHEN class_rank <= {size} THEN 'train' WHEN class_rank > 10 THEN 'test' END AS split",
+            "features"), grid, width=W).fit()
+        expected = {(r.task, r.model_number): r for r in alone.models().collect()}
+        got = suite.models().collect()
+        assert len(got) == len(expected) == 20
+        for r in got:
+            assert np.allclose(r.weights, expected[r.task, r.model_number].weights, rtol=1e-9, atol=1e-12)
+            assert r.iterations_run == expected[r.task, r.model_number].iterations_run
+        assert sorted(map(str, suite.suite_rows().collect())) == sorted(map(str, alone.suite_rows().collect()))
+    with pytest.raises(ValueError):
+        NestedSuites(spark, ranked, (11,), 10)
