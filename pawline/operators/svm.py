@@ -26,6 +26,7 @@ import math
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 from pyspark import StorageLevel
@@ -42,6 +43,8 @@ BLOCK_BYTES = 4 << 20
 PARTITION_BYTES = 64 << 20
 # Bytes of weights that are trained and broadcast together.
 RUN_BYTES = 16 << 20
+# Bytes of weights that are broadcast together to score rows.
+SCORING_BYTES = 64 << 20
 # Such sets of runs trained at once: while one sums, others use the cores.
 SETS_AT_ONCE = 4
 # Runs whose gradients one group sums.
@@ -273,48 +276,58 @@ def _train_runs(spark, blocks, plan: RunPlan, runs: np.ndarray, num_iters, width
     return TrainResult(snapshots, iters, stop, passes, timings)
 
 
+def _slot_sets(weights: np.ndarray, gmap: dict, width: int):
+    """(first slot, weights, group map) of sets of models, each small enough to broadcast."""
+    size = max(1, SCORING_BYTES // (8 * width))
+    for first in range(0, max(1, len(weights)), size):
+        within = {g: (slots >= first) & (slots < first + size) for g, (slots, _) in gmap.items()}
+        yield first, weights[first:first + size], {
+            g: (gmap[g][0][keep] - first, gmap[g][1][keep]) for g, keep in within.items() if keep.any()}
+
+
 def count_pass(spark: SparkSession, rows_or_blocks: DataFrame, weights: np.ndarray,
                gmap: dict, width: int = config.WIDTH,
                batch_rows: int = BLOCKS_PER_BATCH) -> np.ndarray:
     """(slots, 3) int64: rows scored, rows correct, margin violations."""
-    sc = spark.sparkContext
-    bc = sc.broadcast((weights, gmap))
-    try:
-        cols = [c for c in ("n", "codes", "x", "id", "grp", "features") if c in rows_or_blocks.columns]
-        counts = (rows_or_blocks.select(*cols).mapInArrow(
-            K.count_kernel(bc, width), "slot int, n long, n_correct long, n_violations long")
-            .groupBy("slot").agg(F.sum("n").alias("n"), F.sum("n_correct").alias("n_correct"),
-                                 F.sum("n_violations").alias("n_violations")))
-        with scoped_conf(spark, **{"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
-            rows = counts.collect()
-    finally:
-        bc.destroy()
     out = np.zeros((weights.shape[0], 3), dtype=np.int64)
-    for r in rows:
-        out[r["slot"]] = (r["n"], r["n_correct"], r["n_violations"])
+    cols = [c for c in ("n", "codes", "x", "id", "grp", "features") if c in rows_or_blocks.columns]
+    for first, *models in _slot_sets(weights, gmap, width):
+        bc = spark.sparkContext.broadcast(tuple(models))
+        try:
+            counts = (rows_or_blocks.select(*cols).mapInArrow(
+                K.count_kernel(bc, width), "slot int, n long, n_correct long, n_violations long")
+                .groupBy("slot").agg(F.sum("n").alias("n"), F.sum("n_correct").alias("n_correct"),
+                                     F.sum("n_violations").alias("n_violations")))
+            with scoped_conf(spark, **{"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+                rows = counts.collect()
+        finally:
+            bc.destroy()
+        for r in rows:
+            out[first + r["slot"]] = (r["n"], r["n_correct"], r["n_violations"])
     return out
 
 
-_LIVE_BROADCASTS: dict[str, object] = {}
+_LIVE_BROADCASTS: dict[str, list] = {}
 
 
 def margins(spark: SparkSession, rows: DataFrame, weights: np.ndarray, gmap: dict,
             key: str, width: int = config.WIDTH) -> DataFrame:
     """Lazy (slot, grp, id, margin) rows for every row and slot of its group.
 
-    The weights travel as a broadcast that stays alive under ``key`` until
-    :func:`release_margins` is called, since the result is evaluated later.
+    The weights travel as broadcasts of bounded size, each with a scan of ``rows``
+    of its own. They stay alive under ``key`` until :func:`release_margins` is
+    called, since the result is evaluated later.
     """
-    bc = spark.sparkContext.broadcast((weights, gmap))
-    old = _LIVE_BROADCASTS.pop(key, None)
-    if old is not None:
-        old.unpersist()
-    _LIVE_BROADCASTS[key] = bc
-    return rows.select("id", "grp", "features").mapInArrow(
-        K.margin_kernel(bc, width), "slot int, grp int, id string, margin double")
+    release_margins(key)
+    sent, parts = _LIVE_BROADCASTS.setdefault(key, []), []
+    for first, *models in _slot_sets(weights, gmap, width):
+        sent.append(spark.sparkContext.broadcast(tuple(models)))
+        found = rows.select("id", "grp", "features").mapInArrow(
+            K.margin_kernel(sent[-1], width), "slot int, grp int, id string, margin double")
+        parts.append(found.withColumn("slot", F.col("slot") + first))
+    return reduce(DataFrame.unionAll, parts)
 
 
 def release_margins(key: str) -> None:
-    bc = _LIVE_BROADCASTS.pop(key, None)
-    if bc is not None:
+    for bc in _LIVE_BROADCASTS.pop(key, []):
         bc.unpersist()

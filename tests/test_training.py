@@ -53,8 +53,8 @@ def fitted(spark):
     df = spark.createDataFrame(rows, "id string, label string, split string, features array<double>")
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(svm, "RUN_BYTES", 5 * 8 * W)  # five runs in a set: several sets
-        suite = ClassifierSuite(spark, df, Grid((3, 10, 40), (1.0, 0.5), (0.01,)), width=W).fit()
-    return suite, rows
+        patch.setattr(svm, "SCORING_BYTES", 7 * 8 * W)  # and seven models in a broadcast
+        yield ClassifierSuite(spark, df, Grid((3, 10, 40), (1.0, 0.5), (0.01,)), width=W).fit(), rows
 
 
 def _task_data(rows, task, kind, a, b, label_1):
@@ -126,6 +126,71 @@ def test_metrics_and_selection(spark, fitted):
         assert best["model_number"] == best_mn
 
 
+def _chosen(suite):
+    """Each task with the weights of its best model."""
+    weights = {r.task: np.array(r.weights) for r in suite.best_models().collect()}
+    return [(t, weights[t.task]) for t in suite.tasks]
+
+
+def _side(t, label):
+    return label if t.kind == "ovo" or label == t.class_a else "All"
+
+
+def test_predictions_of_every_model_and_of_the_best(spark, fitted):
+    suite, rows = fitted
+    test = [(i, label, np.array(f)) for i, label, split, f in rows if split == "test"]
+    tasks = {t.task: t for t in suite.tasks}
+    got = {(r.task, r.model_number, r.id): r for r in suite.predictions().collect()}
+    for m in suite.models().collect():
+        t = tasks[m.task]
+        for i, label, x in test:
+            r = got.pop((m.task, m.model_number, i), None)
+            if t.kind == "ovo" and label not in (t.class_a, t.class_b):
+                assert r is None
+                continue
+            assert r.margin == pytest.approx(np.dot(m.weights, x)) and r.label_index_predicted == (r.margin > 0)
+            assert r.label_index == (_side(t, label) == t.label_1)
+    assert not got
+    best = {(r.task, r.id): r for r in suite.best_predictions().collect()}
+    for t, w in _chosen(suite):
+        for i, label, x in test:
+            if t.kind == "ova" or label in (t.class_a, t.class_b):
+                r, named = best.pop((t.task, i)), t.label_1 if w @ x > 0 else t.label_0
+                assert (r.true_label, r.predicted_label, r.correct) == (_side(t, label), named, named == _side(t, label))
+    assert not best
+
+
+def test_accuracy_and_violations_on_the_training_rows(spark, fitted):
+    suite, rows = fitted
+    got = {r.task: r for r in suite.train_accuracy().collect()}
+    runs = {r.task: r for r in suite.convergence(0.5, 0.01).collect()}
+    for t, w in _chosen(suite):
+        x, s = _task_data(rows, t.task, t.kind, t.class_a, t.class_b, t.label_1)
+        assert (got[t.task].n_train, got[t.task].n_correct) == (len(x), ((x @ w > 0) == (s > 0)).sum())
+        last, stop = brute_force(x, s, 40, 0.5)
+        assert runs[t.task].stop_iteration == stop and runs[t.task].weight_norm == pytest.approx(np.linalg.norm(last))
+        assert runs[t.task].n_margin_violations == (s * (x @ last) < 1).sum()
+
+
+def test_one_class_for_each_row_by_votes_and_by_margin(spark, fitted):
+    suite, rows = fitted
+    df = spark.createDataFrame([(i, label, f) for i, label, _, f in rows], "id string, label string, features array<double>")
+    votes = {r.id: r for r in suite.classify(df, "votes").collect()}
+    margins = {r.id: r for r in suite.classify(df, "margin").collect()}
+    chosen = _chosen(suite)
+    for i, _, _, f in rows:
+        counts, scores = dict.fromkeys(suite.labels, 0), {}
+        for t, w in chosen:
+            if t.kind == "ovo":
+                counts[t.label_1 if w @ f > 0 else t.label_0] += 1
+            else:
+                scores[t.class_a] = w @ f * (1 if t.label_1 == t.class_a else -1)
+        named = max(suite.labels, key=counts.get)  # the first of equals
+        assert (votes[i].predicted, votes[i].value) == (named, counts[named])
+        assert margins[i].predicted == max(scores, key=scores.get)
+        assert margins[i].value == pytest.approx(max(scores.values()))
+
+
 def test_label_index_ties_go_to_the_smaller_label(spark):
     rows = [("a1", "b", "train", [1.0] * W), ("a2", "a", "train", [2.0] * W),
             ("a3", "b", "test", [1.0] * W), ("a4", "a", "test", [2.0] * W)]
