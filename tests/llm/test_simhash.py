@@ -8,7 +8,7 @@ import re
 import xxhash
 from pyspark.sql import functions as F
 
-from pawline.llm.components import connected_components
+from pawline.llm.components import _to_least, connected_components
 from pawline.llm.simhash import drop_near_copies, near_copies, near_links
 
 SCHEMA = "doc_id long, text string, print string, anchor int"
@@ -97,3 +97,14 @@ def test_rows_without_an_id_stay_and_an_empty_table_works(spark):
     assert [r.component_id for r in near_copies(docs).collect()] == [4, 4, 4]
     assert {r.doc_id for r in drop_near_copies(docs).collect()} == {None, 4}
     assert near_copies(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_no_table_that_grows_with_the_texts_is_broadcast(spark):
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    prints = spark.createDataFrame([(1,), (3,), (1 << 40,)], "print long")
+    docs = spark.createDataFrame([(1, "a b c d", "", 0), (2, "a b c d", "", 0)], SCHEMA)
+    edges = spark.createDataFrame([(2, 1), (3, 2)], "u long, v long")
+    for df in (near_links(prints), near_copies(docs), _to_least(edges)):
+        assert "Join" in plan(df) and "Broadcast" not in plan(df)
