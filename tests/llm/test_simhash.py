@@ -106,5 +106,5 @@ def test_no_table_that_grows_with_the_texts_is_broadcast(spark):
     prints = spark.createDataFrame([(1,), (3,), (1 << 40,)], "print long")
     docs = spark.createDataFrame([(1, "a b c d", "", 0), (2, "a b c d", "", 0)], SCHEMA)
     edges = spark.createDataFrame([(2, 1), (3, 2)], "u long, v long")
-    for df in (near_links(prints), near_copies(docs), _to_least(edges)):
+    for df in (near_links(prints), near_copies(docs), drop_near_copies(docs), _to_least(edges)):
         assert "Join" in plan(df) and "Broadcast" not in plan(df)
