@@ -236,3 +236,13 @@ def test_nested_training_sets_give_the_weights_of_separate_trainings(spark):
         assert sorted(map(str, suite.suite_rows().collect())) == sorted(map(str, alone.suite_rows().collect()))
     with pytest.raises(ValueError):
         NestedSuites(spark, ranked, (11,), 10)
+
+
+def test_only_finished_weights_reach_the_driver(spark, monkeypatch):
+    rows = make_rows(np.random.default_rng(11), [10, 10], ["a", "b"])
+    df = spark.createDataFrame(rows, "id string, label string, split string, features array<double>")
+    fetched, fetch = [], type(df).toArrow
+    monkeypatch.setattr(type(df), "toArrow", lambda self: fetched.append(fetch(self)) or fetched[-1])
+    suite = ClassifierSuite(spark, df, Grid((4, 12), (1.0,), (0.01,)), width=W)
+    suite.fit()
+    assert 1 <= len(fetched) <= 2 and all(t.num_rows == suite.plan.n_runs for t in fetched)
