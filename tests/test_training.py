@@ -8,7 +8,7 @@ import math
 import numpy as np
 import pytest
 
-from pawline.operators import svm
+from pawline.operators import linear_kernels, svm
 from pawline.operators.selection import Grid
 from pawline.plans.nested import NestedSuites
 from pawline.plans.suite import ClassifierSuite
@@ -246,3 +246,23 @@ def test_only_finished_weights_reach_the_driver(spark, monkeypatch):
     suite = ClassifierSuite(spark, df, Grid((4, 12), (1.0,), (0.01,)), width=W)
     suite.fit()
     assert 1 <= len(fetched) <= 2 and all(t.num_rows == suite.plan.n_runs for t in fetched)
+
+
+@pytest.mark.parametrize("step", [1.0, 0.05])
+def test_a_pass_over_the_rows_takes_many_exact_steps(spark, monkeypatch, step):
+    rows = make_rows(np.random.default_rng(13), [70, 60, 50], ["a", "b", "c"])
+    df = spark.createDataFrame(rows, "id string, label string, split string, features array<double>")
+    monkeypatch.setattr(svm, "BLOCK_BYTES", 16 * 8 * W)  # sixteen rows in a block,
+    monkeypatch.setattr(svm, "PARTITION_BYTES", 48 * 8 * W)  # three blocks in a partition
+    monkeypatch.setattr(svm, "NEAR_ROWS_PER_RUN", 12, raising=False)  # and few rows sent
+    passes, make = [], linear_kernels.partial_gradients
+    monkeypatch.setattr(linear_kernels, "partial_gradients", lambda *args: passes.append(args) or make(*args))
+    suite = ClassifierSuite(spark, df, Grid((7, 60), (step,), (0.01,)), width=W).fit()
+    assert 1 < len(passes) < 45
+    models = {(r.task, r.num_iter): r for r in suite.models().collect()}
+    for t in suite.tasks:
+        x, s = _task_data(rows, t.task, t.kind, t.class_a, t.class_b, t.label_1)
+        for count in (7, 60):
+            w, stop = brute_force(x, s, count, step)
+            assert np.allclose(models[t.task, count].weights, w, rtol=1e-9, atol=1e-12)
+            assert models[t.task, count].iterations_run == (stop or count)
