@@ -254,11 +254,11 @@ def test_a_pass_over_the_rows_takes_many_exact_steps(spark, monkeypatch, step):
     df = spark.createDataFrame(rows, "id string, label string, split string, features array<double>")
     monkeypatch.setattr(svm, "BLOCK_BYTES", 16 * 8 * W)  # sixteen rows in a block,
     monkeypatch.setattr(svm, "PARTITION_BYTES", 48 * 8 * W)  # three blocks in a partition
-    monkeypatch.setattr(svm, "NEAR_ROWS_PER_RUN", 12, raising=False)  # and few rows sent
+    monkeypatch.setattr(svm, "NEAR_ROWS_PER_RUN", 24, raising=False)  # and few rows sent
     passes, make = [], linear_kernels.partial_gradients
     monkeypatch.setattr(linear_kernels, "partial_gradients", lambda *args: passes.append(args) or make(*args))
     suite = ClassifierSuite(spark, df, Grid((7, 60), (step,), (0.01,)), width=W).fit()
-    assert 1 < len(passes) < 45
+    assert 1 < len(passes) < 30
     models = {(r.task, r.num_iter): r for r in suite.models().collect()}
     for t in suite.tasks:
         x, s = _task_data(rows, t.task, t.kind, t.class_a, t.class_b, t.label_1)
