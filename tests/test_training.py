@@ -266,3 +266,19 @@ def test_a_pass_over_the_rows_takes_many_exact_steps(spark, monkeypatch, step):
             w, stop = brute_force(x, s, count, step)
             assert np.allclose(models[t.task, count].weights, w, rtol=1e-9, atol=1e-12)
             assert models[t.task, count].iterations_run == (stop or count)
+
+
+def test_many_rows_that_cross_the_margin_take_few_passes(spark, monkeypatch):
+    rows = make_rows(np.random.default_rng(5), [210, 180, 150], ["a", "b", "c"], noise=2.0)
+    df = spark.createDataFrame(rows, "id string, label string, split string, features array<double>")
+    monkeypatch.setattr(svm, "BLOCK_BYTES", 16 * 8 * W)
+    monkeypatch.setattr(svm, "PARTITION_BYTES", 144 * 8 * W)
+    monkeypatch.setattr(svm, "NEAR_ROWS_PER_RUN", 24)
+    passes, make = [], linear_kernels.partial_gradients
+    monkeypatch.setattr(linear_kernels, "partial_gradients", lambda *args: passes.append(args) or make(*args))
+    suite = ClassifierSuite(spark, df, Grid((80,), (0.1,), (0.01,)), width=W, kinds=("ova",)).fit()
+    assert len(passes) < 20
+    models = {r.task: r.weights for r in suite.models().collect()}
+    for t in suite.tasks:
+        x, s = _task_data(rows, t.task, t.kind, t.class_a, t.class_b, t.label_1)
+        assert np.allclose(models[t.task], brute_force(x, s, 80, 0.1)[0], rtol=1e-9, atol=1e-12)
